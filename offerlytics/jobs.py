@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlytics.plans import accounts
+from offerlytics.plans import accounts, mix, timeline
 from offerlytics.plans.event_view import load_campaign
+from offerlytics.sources.tables import read_catalog, table_path
 
 
 # --- per-customer roll-ups -------------------------------------------------
@@ -70,3 +71,107 @@ def low_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
 def gender_exposure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exposure report with profit, per gender."""
     return accounts.gender_exposure_report(load_campaign(spark, data_dir))
+
+
+# --- counts, shares and orderings -------------------------------------------
+
+def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per event type."""
+    return mix.event_type_counts(load_campaign(spark, data_dir, profiles=False, catalog=False))
+
+
+def gender_share_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gender's percentage of each event type's rows."""
+    return mix.gender_share_by_event(load_campaign(spark, data_dir, catalog=False))
+
+
+def view_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by number of offers viewed."""
+    return mix.view_frequency(load_campaign(spark, data_dir, profiles=False, catalog=False))
+
+
+def offer_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by number of offers received."""
+    return mix.offer_frequency(load_campaign(spark, data_dir, profiles=False, catalog=False))
+
+
+def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers overall and per gender."""
+    return mix.distinct_users(load_campaign(spark, data_dir, catalog=False))
+
+
+def offer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog labels in ascending order."""
+    return mix.offer_labels(read_catalog(spark, table_path(data_dir, "offer_catalog")))
+
+
+def cohort_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tenure cohorts of positive-limit customers, by cohort descending."""
+    return mix.cohort_order(load_campaign(spark, data_dir, catalog=False))
+
+
+def campaign_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct times at which offers were received."""
+    return mix.campaign_times(load_campaign(spark, data_dir, profiles=False, catalog=False))
+
+
+def offer_gender_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genders ranked within each offer by share of its receipts."""
+    return mix.offer_gender_rank(load_campaign(spark, data_dir))
+
+
+def cohort_stage_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cohort's percentage of the rows of each stage."""
+    return mix.cohort_stage_mix(load_campaign(spark, data_dir, catalog=False))
+
+
+def offer_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog offer and gender: stage shares and transaction share."""
+    return mix.offer_segment_mix(load_campaign(spark, data_dir))
+
+
+def received_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer-received rows of the event view."""
+    return mix.received_events(load_campaign(spark, data_dir))
+
+
+def filter_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completions of the catalog's first offer label."""
+    return mix.filter_events(load_campaign(spark, data_dir, profiles=False), "offer_completed")
+
+
+def distinct_receivers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct receivers per offer."""
+    return mix.distinct_receivers_approx(load_campaign(spark, data_dir, profiles=False))
+
+
+# --- profit over time -----------------------------------------------------------
+
+def event_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit of each event."""
+    return timeline.event_profits(load_campaign(spark, data_dir, profiles=False, catalog=False))
+
+
+def profit_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit per customer at each campaign time."""
+    return timeline.profit_timeline(load_campaign(spark, data_dir, profiles=False, catalog=False))
+
+
+def segment_time_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit per time and gender, zero-filled."""
+    return timeline.segment_time_grid(load_campaign(spark, data_dir, catalog=False))
+
+
+def segment_profit_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit per customer per time and tenure cohort."""
+    return timeline.segment_profit_timeline(load_campaign(spark, data_dir, catalog=False))
+
+
+def profit_timeline_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit per customer per time, overall and per gender, with offer send times."""
+    return timeline.profit_timeline_report(load_campaign(spark, data_dir, catalog=False))
+
+
+def cohort_profit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tenure cohort: customers, spend, reward, profit and profit per customer."""
+    return timeline.cohort_profit_summary(load_campaign(spark, data_dir, catalog=False))
