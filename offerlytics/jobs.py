@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlytics.plans import accounts, mix, timeline
+from offerlytics.plans import accounts, mix, offers, timeline
 from offerlytics.plans.event_view import load_campaign
 from offerlytics.sources.tables import read_catalog, table_path
 
@@ -175,3 +175,40 @@ def profit_timeline_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_profit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tenure cohort: customers, spend, reward, profit and profit per customer."""
     return timeline.cohort_profit_summary(load_campaign(spark, data_dir, catalog=False))
+
+
+# --- per-offer reports ------------------------------------------------------------
+
+def offer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog offer: receipts, views, completions, receivers and rates."""
+    return offers.offer_funnel(load_campaign(spark, data_dir, profiles=False))
+
+
+def offer_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offer type: receipts, completions, completion rate and reward paid."""
+    return offers.offer_type_summary(load_campaign(spark, data_dir, profiles=False))
+
+
+def channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: offers using it and the events they drew."""
+    return offers.channel_reach(load_campaign(spark, data_dir, profiles=False))
+
+
+def completion_without_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offer: completions without an earlier view."""
+    return offers.completion_without_view(load_campaign(spark, data_dir, profiles=False))
+
+
+def reward_cost_by_offer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offer: completions, reward paid and reward mismatches with the catalog."""
+    return offers.reward_cost_by_offer(load_campaign(spark, data_dir, profiles=False))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per type and lateness class, with the largest lag."""
+    return offers.late_arrivals(load_campaign(spark, data_dir, profiles=False, catalog=False))
+
+
+def account_offer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and offer: receipts, views, completions, first receipt and reward."""
+    return offers.account_offer_history(load_campaign(spark, data_dir, profiles=False, catalog=False))
