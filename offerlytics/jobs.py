@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlytics.plans import accounts, mix, offers, timeline
+from offerlytics.plans import accounts, mix, offers, spend, timeline
 from offerlytics.plans.event_view import load_campaign
 from offerlytics.sources.tables import read_catalog, table_path
 
@@ -212,3 +212,94 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_offer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer and offer: receipts, views, completions, first receipt and reward."""
     return offers.account_offer_history(load_campaign(spark, data_dir, profiles=False, catalog=False))
+
+
+# --- spend against credit limit, distributions, correlations -----------------------
+
+def _spend_campaign(spark: SparkSession, data_dir: str):
+    return load_campaign(spark, data_dir, catalog=False)
+
+
+def spend_vs_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlations and line of spend on credit limit over positive-limit customers."""
+    return spend.spend_vs_limit(_spend_campaign(spark, data_dir))
+
+
+def spend_vs_limit_low(spark: SparkSession, data_dir: str) -> DataFrame:
+    """spend_vs_limit restricted to low spenders."""
+    return spend.spend_vs_limit(_spend_campaign(spark, data_dir), low_only=True)
+
+
+def spend_vs_limit_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend against credit limit per tenure cohort."""
+    return spend.spend_vs_limit_by_cohort(_spend_campaign(spark, data_dir))
+
+
+def spend_vs_limit_by_cohort_low(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend against credit limit per tenure cohort, low spenders only."""
+    return spend.spend_vs_limit_by_cohort(_spend_campaign(spark, data_dir), low_only=True)
+
+
+def spend_average_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average rank of each positive-limit customer's spend."""
+    return spend.spend_average_rank(_spend_campaign(spark, data_dir))
+
+
+def age_spend_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of age and spend with its p-value."""
+    return spend.age_spend_pearson(_spend_campaign(spark, data_dir))
+
+
+def tenure_spend_spearman_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gender: Spearman correlation of tenure days and spend with its p-value."""
+    return spend.tenure_spend_spearman_by_gender(_spend_campaign(spark, data_dir))
+
+
+def xy_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scatter points of age against spend, coloured by gender."""
+    return spend.xy_points(_spend_campaign(spark, data_dir))
+
+
+def xy_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction amounts against credit limit with one fitted line."""
+    return spend.xy_relationship(_spend_campaign(spark, data_dir))
+
+
+def limit_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of positive credit limits per tenure cohort."""
+    return spend.limit_distribution(_spend_campaign(spark, data_dir))
+
+
+def limit_distribution_keep_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of all known credit limits per tenure cohort."""
+    return spend.limit_distribution(_spend_campaign(spark, data_dir), drop_nonpositive=False)
+
+
+def limit_outliers_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose credit limit lies beyond their cohort's whiskers."""
+    return spend.limit_outliers_by_cohort(_spend_campaign(spark, data_dir))
+
+
+def spend_box_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of spend per tenure cohort."""
+    return spend.spend_box_by_cohort(_spend_campaign(spark, data_dir))
+
+
+def spend_outliers_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose spend lies beyond their cohort's whiskers."""
+    return spend.spend_outliers_by_cohort(_spend_campaign(spark, data_dir))
+
+
+def limit_distribution_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate credit-limit quartiles per tenure cohort."""
+    return spend.limit_distribution_approx(_spend_campaign(spark, data_dir))
+
+
+def spend_deciles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate spend deciles per tenure cohort."""
+    return spend.spend_deciles_approx(_spend_campaign(spark, data_dir))
+
+
+def spend_limit_fit_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap confidence band of the line of spend on credit limit."""
+    return spend.spend_limit_fit_band(_spend_campaign(spark, data_dir))

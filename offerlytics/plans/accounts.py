@@ -178,25 +178,25 @@ FROM scorecard s JOIN current_profile p USING (account_id)
 WHERE p.gender IS NOT NULL
 GROUP BY p.gender, s.offer_received"""
 
-_ROLLUP_CTE = """, rollup AS (
+ROLLUP_CTE = """, rollup AS (
     SELECT account_id, coalesce(sum(amount), 0.0) AS amount, any_value(credit_card_limit) AS credit_card_limit,
            any_value(tenure_years) AS tenure_years, any_value(gender) AS gender,
            any_value(tenure_days) AS tenure_days, any_value(age) AS age
     FROM event_view GROUP BY account_id
 )"""
 
-ACCOUNT_ROLLUP_SQL = EVENT_VIEW_SQL + _ROLLUP_CTE + "\nSELECT * FROM rollup"
+ACCOUNT_ROLLUP_SQL = EVENT_VIEW_SQL + ROLLUP_CTE + "\nSELECT * FROM rollup"
 
 DEDUPE_ACCOUNTS_SQL = EVENT_VIEW_SQL + """
 SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY event_id) AS rn FROM event_view
 ) WHERE rn = 1"""
 
-POSITIVE_LIMIT_ACCOUNTS_SQL = EVENT_VIEW_SQL + _ROLLUP_CTE + """
+POSITIVE_LIMIT_ACCOUNTS_SQL = EVENT_VIEW_SQL + ROLLUP_CTE + """
 SELECT account_id, amount, credit_card_limit, tenure_years, (1.0e0 / 170.0e0) * credit_card_limit AS threshold
 FROM rollup WHERE credit_card_limit > 0"""
 
-LOW_SPENDERS_SQL = EVENT_VIEW_SQL + _ROLLUP_CTE + """
+LOW_SPENDERS_SQL = EVENT_VIEW_SQL + ROLLUP_CTE + """
 SELECT account_id, amount, credit_card_limit, tenure_years, (1.0e0 / 170.0e0) * credit_card_limit AS threshold
 FROM rollup WHERE credit_card_limit > 0
   AND round(amount, 6) < (1.0e0 / 170.0e0) * credit_card_limit"""
