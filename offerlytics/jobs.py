@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlytics.plans import accounts, mix, offers, spend, timeline
+from offerlytics.plans import accounts, event_view, mix, offers, quality, spend, stored, timeline
 from offerlytics.plans.event_view import load_campaign
-from offerlytics.sources.tables import read_catalog, table_path
+from offerlytics.sources import schemas
+from offerlytics.sources.tables import read_catalog, read_events, read_profiles, table_path
+from offerlytics.sources.tables import write_table as write
 
 
 # --- per-customer roll-ups -------------------------------------------------
@@ -303,3 +305,65 @@ def spend_deciles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_limit_fit_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bootstrap confidence band of the line of spend on credit limit."""
     return spend.spend_limit_fit_band(_spend_campaign(spark, data_dir))
+
+
+# --- loading, validation and stored tables --------------------------------------------
+
+def read_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw event log with its declared schema."""
+    return read_events(spark, table_path(data_dir, "offer_events"))
+
+
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of the raw event log."""
+    return quality.table_shape(read_event_table(spark, data_dir))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, name, type and non-null count of each raw event column."""
+    return quality.column_profile(read_event_table(spark, data_dir))
+
+
+def read_offer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offer catalog with a validity flag per offer."""
+    return quality.catalog_with_validity(read_catalog(spark, table_path(data_dir, "offer_catalog")))
+
+
+def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of raw event records breaking each rule; writes quarantined and onward records."""
+    raw = read_event_table(spark, data_dir)
+    catalog = read_catalog(spark, table_path(data_dir, "offer_catalog"))
+    counts, quarantine, onward = quality.validate_events(raw, catalog)
+    home = stored.table_home(spark, "validate_events", data_dir)
+    quarantine.write.mode("overwrite").parquet(f"{home}/quarantine")
+    onward.write.mode("overwrite").parquet(f"{home}/onward")
+    return counts
+
+
+def validate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of profile rows breaking each rule; the report is stored beside the profile table."""
+    raw = read_profiles(spark, table_path(data_dir, "customer_profiles"))
+    report = quality.validate_profiles(raw)
+    home = stored.table_home(spark, "profiles", data_dir)
+    report.write.mode("overwrite").parquet(f"{home}/validation_report")
+    return spark.read.parquet(f"{home}/validation_report")
+
+
+def current_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the profile rows into the stored current-profile table and return it."""
+    raw = read_profiles(spark, table_path(data_dir, "customer_profiles"))
+    home = stored.table_home(spark, "profiles", data_dir)
+    return stored.upsert_current_profiles(raw, f"{home}/current")
+
+
+def build_event_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the cleaned event view, store it as Parquet (replacing it) and return it."""
+    home = stored.table_home(spark, "event_view", data_dir)
+    return event_view.build_event_view(load_campaign(spark, data_dir), f"{home}/view")
+
+
+def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the event view with the generic table writer and read it back."""
+    home = stored.table_home(spark, "write_table", data_dir)
+    path = write(load_campaign(spark, data_dir).view(), home, "tables", "event_view")
+    return spark.read.schema(schemas.VIEW_SCHEMA).parquet(path)

@@ -65,3 +65,12 @@ VIEW_COLUMNS = [
 # The four event names of the campaign, in funnel order.
 STAGES = ["offer_received", "offer_viewed", "offer_completed", "transaction"]
 OFFER_STAGES = STAGES[:3]
+
+
+def _view_schema() -> T.StructType:
+    types = {f.name: f.dataType for f in [*EVENTS.fields, *PROFILES.fields, *CATALOG.fields]}
+    return T.StructType([T.StructField(c, types[c], True) for c in VIEW_COLUMNS])
+
+
+# Schema of the cleaned event view.
+VIEW_SCHEMA = _view_schema()
