@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offerlytics.plans import accounts, event_view, mix, offers, quality, spend, stored, timeline
 from offerlytics.plans.event_view import load_campaign
 from offerlytics.sources import schemas
+from offerlytics.streaming import events as streams
 from offerlytics.sources.tables import read_catalog, read_events, read_profiles, table_path
 from offerlytics.sources.tables import write_table as write
 
@@ -367,3 +368,35 @@ def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
     home = stored.table_home(spark, "write_table", data_dir)
     path = write(load_campaign(spark, data_dir).view(), home, "tables", "event_view")
     return spark.read.schema(schemas.VIEW_SCHEMA).parquet(path)
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+def _event_source(data_dir: str) -> tuple[str, str]:
+    """Stream the event-log file of the data folder (the folder holds the other tables too)."""
+    return data_dir.rstrip("/"), "offer_events.parquet"
+
+
+def ingest_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed event records into a raw Parquet table, exactly once."""
+    home = stored.table_home(spark, "ingest_events_stream", data_dir)
+    return streams.ingest(spark, _event_source(data_dir), f"{home}/table", f"{home}/checkpoint")
+
+
+def dedupe_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the event records, emitting each event once (its earliest record)."""
+    home = stored.table_home(spark, "dedupe_events_stream", data_dir)
+    return streams.dedupe(spark, _event_source(data_dir), home)
+
+
+def profit_timeline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the overall profit-per-customer timeline up to date as events stream in."""
+    home = stored.table_home(spark, "profit_timeline_stream", data_dir)
+    return streams.profit_timeline(spark, _event_source(data_dir), home)
+
+
+def stage_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running receipts, views and completions per offer label as events stream in."""
+    home = stored.table_home(spark, "stage_counts_stream", data_dir)
+    catalog = read_catalog(spark, table_path(data_dir, "offer_catalog"))
+    return streams.stage_counts(spark, _event_source(data_dir), catalog, home)

@@ -301,3 +301,8 @@ OFFER_SEGMENT_MIX_SQL = EVENT_VIEW_SQL + """, labels AS (
 SELECT *, CAST(row_number() OVER (PARTITION BY offer_label ORDER BY offer_received DESC, gender)
                AS INTEGER) AS position
 FROM mix"""
+
+STAGE_COUNTS_STREAM_SQL = EVENT_VIEW_SQL + """
+SELECT offer_label, event, count(*) AS "rows" FROM event_view
+WHERE offer_label IS NOT NULL AND event IN ('offer_received', 'offer_viewed', 'offer_completed')
+GROUP BY offer_label, event"""

@@ -160,3 +160,6 @@ SELECT tenure_years, count(DISTINCT account_id) AS accounts, sum(amount) AS amou
        sum((amount + reward) * 0.12e0 - reward) AS profit,
        sum((amount + reward) * 0.12e0 - reward) / count(DISTINCT account_id) AS profit_per_user
 FROM event_view WHERE tenure_years IS NOT NULL GROUP BY tenure_years"""
+
+# The streaming timeline ends equal to the batch one.
+PROFIT_TIMELINE_STREAM_SQL = PROFIT_TIMELINE_SQL
