@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlytics.plans import accounts, event_view, mix, offers, quality, spend, stored, timeline
+from offerlytics.plans import (accounts, event_view, mix, offers, propensity, quality, spend, stored,
+                               timeline, uplift)
 from offerlytics.plans.event_view import load_campaign
 from offerlytics.sources import schemas
 from offerlytics.streaming import events as streams
@@ -400,3 +401,15 @@ def stage_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     home = stored.table_home(spark, "stage_counts_stream", data_dir)
     catalog = read_catalog(spark, table_path(data_dir, "offer_catalog"))
     return streams.stage_counts(spark, _event_source(data_dir), catalog, home)
+
+
+# --- models and estimates ----------------------------------------------------------------------
+
+def completion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-fitted probability that a customer completes each offer received."""
+    return propensity.completion_propensity(load_campaign(spark, data_dir))
+
+
+def uplift_by_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within-stratum estimate of extra profit per additional offer received."""
+    return uplift.uplift_by_exposure(load_campaign(spark, data_dir))
