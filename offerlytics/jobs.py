@@ -413,3 +413,8 @@ def completion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 def uplift_by_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within-stratum estimate of extra profit per additional offer received."""
     return uplift.uplift_by_exposure(load_campaign(spark, data_dir))
+
+
+def offer_influenced_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offer: spend made while a received and viewed offer was valid."""
+    return offers.offer_influenced_spend(load_campaign(spark, data_dir, profiles=False))

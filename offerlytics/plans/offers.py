@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlytics.functions.columns import safe_ratio
+from offerlytics.operators.intervals import interval_sums
 from offerlytics.plans.event_view import EVENT_VIEW_SQL, Campaign
 from offerlytics.sources import schemas
 
@@ -196,3 +197,65 @@ SELECT account_id, offer_id, count(*) FILTER (WHERE event = 'offer_received') AS
        coalesce(sum(reward) FILTER (WHERE event = 'offer_completed'), 0.0) AS reward
 FROM event_view WHERE offer_id IS NOT NULL AND event IN ('offer_received', 'offer_viewed', 'offer_completed')
 GROUP BY account_id, offer_id"""
+
+
+def viewed_offer_windows(campaign: Campaign) -> DataFrame:
+    """Per (account, offer): time windows in which a received and viewed offer was valid.
+
+    A receipt at ``r`` opens a window at the first view of that offer at or
+    after ``r``, and the offer stays valid until ``r + 24 * duration`` hours.
+    Overlapping windows of one account and offer are merged, so a transaction
+    counts at most once per offer.  Windows run over the offer events of one
+    (account, offer) pair, never over an account's transactions.
+    """
+    ev = campaign.events.where(F.col("offer_id").isNotNull())
+    rec = ev.where(F.col("event") == "offer_received").select(
+        "account_id", "offer_id", F.col(TIME).alias("_t"), F.lit(0).alias("_kind")).distinct()
+    views = ev.where(F.col("event") == "offer_viewed").select(
+        "account_id", "offer_id", F.col(TIME).alias("_t"), F.lit(1).alias("_kind")).distinct()
+    ahead = Window.partitionBy("account_id", "offer_id").orderBy("_t", "_kind").rowsBetween(
+        Window.currentRow, Window.unboundedFollowing)
+    first_view = F.min(F.when(F.col("_kind") == 1, F.col("_t"))).over(ahead)
+    opened = rec.unionByName(views).select("*", first_view.alias("_v")).where(F.col("_kind") == 0)
+    durations = campaign.catalog.select("offer_id", "duration")
+    win = opened.join(durations, "offer_id").select(
+        "account_id", "offer_id", F.col("_v").alias("start"),
+        (F.col("_t") + F.lit(24.0) * F.col("duration")).alias("end"))
+    win = win.where(F.col("start").isNotNull() & (F.col("start") <= F.col("end")))
+    # merge overlapping windows: a window starts a new group when it begins after
+    # every earlier window of the pair has ended
+    order = Window.partitionBy("account_id", "offer_id").orderBy("start", "end")
+    prev_end = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    win = win.withColumn("_new", F.when(prev_end.isNull() | (F.col("start") > prev_end), 1).otherwise(0))
+    win = win.withColumn("_grp", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return win.groupBy("account_id", "offer_id", "_grp").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.count(F.lit(1)).alias("receipts"))
+
+
+def offer_influenced_spend(campaign: Campaign) -> DataFrame:
+    """Per catalog offer: spend and transactions made while a received, viewed offer was valid.
+
+    Transactions are summed per window with cumulative sums
+    (:func:`interval_sums`), so an account's transactions are never paired
+    with its windows one by one.
+    """
+    windows = viewed_offer_windows(campaign).withColumn(
+        "interval_id", F.concat_ws("|", "account_id", "offer_id", F.col("_grp").cast("string")))
+    tx = campaign.events.where(F.col("event") == "transaction").select(
+        "account_id", TIME, F.col("amount").alias("spend"), F.lit(1.0).alias("transactions"))
+    sums = interval_sums(tx, windows, ["account_id"], TIME, ["spend", "transactions"])
+    per_account = windows.join(sums, "interval_id").groupBy("offer_id", "account_id").agg(
+        F.sum("receipts").alias("receipts"), F.sum("transactions").alias("transactions"),
+        F.sum("spend").alias("spend"))
+    per_offer = per_account.groupBy("offer_id").agg(
+        F.sum("receipts").alias("viewed_receipts"),
+        F.sum("transactions").cast("long").alias("transactions"),
+        F.sum("spend").alias("spend"),
+        F.count(F.when(F.col("transactions") > 0, 1)).alias("accounts"))
+    out = campaign.catalog.select("offer_id", "offer_label").join(per_offer, "offer_id", "left")
+    zero = F.lit(0).cast("long")
+    return out.select("offer_id", "offer_label",
+                      F.coalesce("viewed_receipts", zero).alias("viewed_receipts"),
+                      F.coalesce("transactions", zero).alias("transactions"),
+                      F.coalesce("spend", F.lit(0.0)).alias("spend"),
+                      F.coalesce("accounts", zero).alias("accounts"))
