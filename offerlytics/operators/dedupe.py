@@ -1,18 +1,19 @@
 """Keep one record per key: the earliest or the latest by an ordering column.
 
-Written as a grouped aggregate of ``min_by``/``max_by`` per column rather than
-a window: each output column is its own aggregate, so Catalyst drops the ones
-a report never reads (column pruning reaches the Parquet scan), partial
-aggregation removes copies before the shuffle, and the optimizer knows the
-result is unique on the key, which lets it remove left joins to it whose
-columns are unused.
+Written as ``row_number() = 1`` over a window partitioned by the key.  The
+optimizer turns that filter into a window group limit, which already drops
+later copies inside each input partition before the shuffle; unused columns
+are pruned through the window down to the Parquet scan; and the shuffle is
+hash-partitioned by the key, so a key's copies meet in one task whatever the
+skew of other columns.  (A grouped ``min_by`` per column would also prune, but
+string values force a sort-based aggregate that measured slower.)
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,14 +26,6 @@ def one_per_key(df: DataFrame, key: str, order_col: str, earliest: bool = True,
     (by default the input's).
     """
     cols = list(columns) if columns is not None else df.columns
-    pick = F.min_by if earliest else F.max_by
-    extreme = F.min if earliest else F.max
-    aggs = []
-    for c in cols:
-        if c == key:
-            continue
-        if c == order_col:
-            aggs.append(extreme(order_col).alias(c))
-        else:
-            aggs.append(pick(c, order_col).alias(c))
-    return df.groupBy(key).agg(*aggs).select(*cols)
+    order = F.col(order_col).asc() if earliest else F.col(order_col).desc()
+    first = F.row_number().over(Window.partitionBy(key).orderBy(order))
+    return df.select(*cols, first.alias("_rn")).where(F.col("_rn") == 1).drop("_rn")

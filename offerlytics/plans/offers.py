@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from offerlytics.functions.columns import safe_ratio
 from offerlytics.operators.intervals import interval_sums
 from offerlytics.plans.event_view import EVENT_VIEW_SQL, Campaign
+from offerlytics.session import materialize
 from offerlytics.sources import schemas
 
 TIME = "time_since_test_start"
@@ -199,7 +200,7 @@ FROM event_view WHERE offer_id IS NOT NULL AND event IN ('offer_received', 'offe
 GROUP BY account_id, offer_id"""
 
 
-def viewed_offer_windows(campaign: Campaign) -> DataFrame:
+def viewed_offer_windows(campaign: Campaign, offer_events: DataFrame | None = None) -> DataFrame:
     """Per (account, offer): time windows in which a received and viewed offer was valid.
 
     A receipt at ``r`` opens a window at the first view of that offer at or
@@ -208,7 +209,8 @@ def viewed_offer_windows(campaign: Campaign) -> DataFrame:
     counts at most once per offer.  Windows run over the offer events of one
     (account, offer) pair, never over an account's transactions.
     """
-    ev = campaign.events.where(F.col("offer_id").isNotNull())
+    ev = offer_events if offer_events is not None else campaign.events
+    ev = ev.where(F.col("offer_id").isNotNull())
     rec = ev.where(F.col("event") == "offer_received").select(
         "account_id", "offer_id", F.col(TIME).alias("_t"), F.lit(0).alias("_kind")).distinct()
     views = ev.where(F.col("event") == "offer_viewed").select(
@@ -239,9 +241,13 @@ def offer_influenced_spend(campaign: Campaign) -> DataFrame:
     (:func:`interval_sums`), so an account's transactions are never paired
     with its windows one by one.
     """
-    windows = viewed_offer_windows(campaign).withColumn(
-        "interval_id", F.concat_ws("|", "account_id", "offer_id", F.col("_grp").cast("string")))
-    tx = campaign.events.where(F.col("event") == "transaction").select(
+    # receipts, views and transactions are each read several times below
+    used = materialize(campaign.events.where(
+        F.col("event").isin("offer_received", "offer_viewed", "transaction")).select(
+        "account_id", "offer_id", "event", TIME, "amount"))
+    windows = materialize(viewed_offer_windows(campaign, used).withColumn(
+        "interval_id", F.concat_ws("|", "account_id", "offer_id", F.col("_grp").cast("string"))))
+    tx = used.where(F.col("event") == "transaction").select(
         "account_id", TIME, F.col("amount").alias("spend"), F.lit(1.0).alias("transactions"))
     sums = interval_sums(tx, windows, ["account_id"], TIME, ["spend", "transactions"])
     per_account = windows.join(sums, "interval_id").groupBy("offer_id", "account_id").agg(

@@ -16,6 +16,7 @@ from offerlytics.operators import stats
 from offerlytics.operators.ranks import average_rank
 from offerlytics.plans.accounts import ROLLUP_CTE, account_rollup, positive_limit_accounts
 from offerlytics.plans.event_view import EVENT_VIEW_SQL, Campaign
+from offerlytics.session import materialize
 
 COHORT = "tenure_years"
 DECILES = [round(0.1 * k, 1) for k in range(1, 10)]
@@ -28,7 +29,7 @@ def spend_limit_accounts(campaign: Campaign, low_only: bool = False) -> DataFram
     acc = acc.where(F.col("limit") > 0)
     if low_only:
         acc = acc.where(F.col("spend") < spend_threshold("limit"))
-    return acc
+    return materialize(acc)
 
 
 def spend_vs_limit(campaign: Campaign, low_only: bool = False) -> DataFrame:
@@ -48,7 +49,7 @@ def spend_vs_limit_by_cohort(campaign: Campaign, low_only: bool = False) -> Data
 def spend_average_rank(campaign: Campaign) -> DataFrame:
     """Average ascending rank of each positive-limit account's spend (ties share the mean)."""
     acc = positive_limit_accounts(campaign).select("account_id", round6("amount").alias("amount"))
-    return average_rank(acc, "amount").select("account_id", "amount", "rank")
+    return average_rank(materialize(acc), "amount").select("account_id", "amount", "rank")
 
 
 def age_spend_pearson(campaign: Campaign) -> DataFrame:
@@ -61,7 +62,7 @@ def tenure_spend_spearman_by_gender(campaign: Campaign) -> DataFrame:
     """Per gender: n, Spearman rho of tenure days and spend, and its p-value."""
     acc = account_rollup(campaign).where(F.col("gender").isNotNull()).select(
         "gender", "tenure_days", round6("amount").alias("amount"))
-    return stats.spearman(acc, "tenure_days", "amount", ["gender"])
+    return stats.spearman(materialize(acc), "tenure_days", "amount", ["gender"])
 
 
 def xy_points(campaign: Campaign) -> DataFrame:
@@ -90,7 +91,7 @@ def _cohort_limits(campaign: Campaign, positive: bool = True) -> DataFrame:
     acc = account_rollup(campaign).where(F.col(COHORT).isNotNull() & F.col("credit_card_limit").isNotNull())
     if positive:
         acc = acc.where(F.col("credit_card_limit") > 0)
-    return acc.select("account_id", COHORT, "credit_card_limit")
+    return materialize(acc.select("account_id", COHORT, "credit_card_limit"))
 
 
 def limit_distribution(campaign: Campaign, drop_nonpositive: bool = True) -> DataFrame:
@@ -106,7 +107,7 @@ def limit_outliers_by_cohort(campaign: Campaign) -> DataFrame:
 
 def _cohort_spend(campaign: Campaign) -> DataFrame:
     acc = positive_limit_accounts(campaign).where(F.col(COHORT).isNotNull())
-    return acc.select("account_id", COHORT, round6("amount").alias("amount"))
+    return materialize(acc.select("account_id", COHORT, round6("amount").alias("amount")))
 
 
 def spend_box_by_cohort(campaign: Campaign) -> DataFrame:
@@ -143,7 +144,7 @@ def spend_limit_fit_band(campaign: Campaign, replicates: int = 1000, points: int
                          seed: int = 42) -> DataFrame:
     """Bootstrap 95% band of the line of spend on limit over positive-limit accounts."""
     acc = positive_limit_accounts(campaign).select("account_id", "credit_card_limit", "amount")
-    return stats.fit_band(acc, "credit_card_limit", "amount", "account_id", replicates, points, 0.95, seed)
+    return stats.fit_band(materialize(acc), "credit_card_limit", "amount", "account_id", replicates, points, 0.95, seed)
 
 
 # ---------------------------------------------------------------------------

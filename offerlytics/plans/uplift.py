@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from offerlytics.plans.accounts import account_scorecard
 from offerlytics.plans.event_view import Campaign
+from offerlytics.session import materialize
 
 LIMIT_BAND = 20_000.0  # width of a credit-limit band
 AGE_BAND = 10  # width of an age band, in years
@@ -69,7 +70,7 @@ def _fe_estimate(acc: DataFrame, by: list[str]) -> DataFrame:
 
 def uplift_by_exposure(campaign: Campaign) -> DataFrame:
     """Estimated extra profit per additional offer received, overall and per gender."""
-    acc = exposure_strata(campaign)
+    acc = materialize(exposure_strata(campaign))
     overall = _fe_estimate(acc, []).select(F.lit("overall").alias("segment"), "*")
     per_gender = _fe_estimate(acc.where(F.col("gender") != "?"), ["gender"]).select(
         F.concat(F.lit("gender="), F.col("gender")).alias("segment"), "*").drop("gender")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -35,3 +35,15 @@ def work_path(spark: SparkSession, name: str, fresh: bool = False) -> str:
     """
     base = f"{checkpoint_root(spark)}/offerlytics/{name}"
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a plan reads the same intermediate table in several branches
+    (ranks, quantiles, joins back to the rows): the table is computed once
+    instead of once per branch, and a lost executor re-reads the copy rather
+    than recomputing its lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
