@@ -67,24 +67,14 @@ def tenure_spend_spearman_by_gender(campaign: Campaign) -> DataFrame:
 
 def xy_points(campaign: Campaign) -> DataFrame:
     """Scatter points: customer age (x) against total spend (y), coloured by gender."""
-    acc = account_rollup(campaign).where(F.col("age").isNotNull() & F.col("amount").isNotNull())
-    return acc.select("account_id", F.col("age").cast("double").alias("x"), F.col("amount").alias("y"),
-                      F.col("gender").alias("hue"))
+    return stats.xy_points(account_rollup(campaign), "age", "amount", hue="gender", keys=["account_id"])
 
 
 def xy_relationship(campaign: Campaign) -> DataFrame:
-    """Transaction rows: amount against the account's credit limit, with one least-squares line.
-
-    The line is a one-row aggregate over the same points, attached with a
-    broadcast cross join of that single row.
-    """
+    """Transaction rows: amount against the account's credit limit, with one least-squares line."""
     tx = campaign.events.where(F.col("event") == "transaction").select("event_id", "account_id", "amount")
-    pts = campaign.with_profile(tx, ["credit_card_limit"]).where(
-        F.col("credit_card_limit").isNotNull() & F.col("amount").isNotNull())
-    pts = pts.select("event_id", F.col("credit_card_limit").alias("x"), F.col("amount").alias("y"))
-    line = stats.linear_fit(pts, "x", "y")
-    out = pts.crossJoin(F.broadcast(line.select("slope", "intercept")))
-    return out.select("event_id", "x", "y", (F.col("intercept") + F.col("slope") * F.col("x")).alias("fitted"))
+    rows = campaign.with_profile(tx, ["credit_card_limit"])
+    return stats.xy_points(rows, "credit_card_limit", "amount", keys=["event_id"], with_fit=True)
 
 
 def _cohort_limits(campaign: Campaign, positive: bool = True) -> DataFrame:
