@@ -332,14 +332,11 @@ def read_offer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of raw event records breaking each rule; writes quarantined and onward records."""
+    """Counts of raw event records breaking each rule; stores quarantined and onward records."""
     raw = read_event_table(spark, data_dir)
     catalog = read_catalog(spark, table_path(data_dir, "offer_catalog"))
-    counts, quarantine, onward = quality.validate_events(raw, catalog)
     home = stored.table_home(spark, "validate_events", data_dir)
-    quarantine.write.mode("overwrite").parquet(f"{home}/quarantine")
-    onward.write.mode("overwrite").parquet(f"{home}/onward")
-    return counts
+    return quality.validate_events(raw, catalog, f"{home}/records")
 
 
 def validate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

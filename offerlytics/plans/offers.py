@@ -23,21 +23,24 @@ TIME = "time_since_test_start"
 CAMPAIGN_START = datetime(2026, 5, 4, tzinfo=timezone.utc)
 
 
-def _stage_counts(events: DataFrame, key: str) -> DataFrame:
-    return events.groupBy(key).agg(
+def _stage_counts(events: DataFrame, keys) -> DataFrame:
+    return events.groupBy(*([keys] if isinstance(keys, str) else keys)).agg(
         *[F.count(F.when(F.col("event") == s, 1)).alias(s.replace("offer_", ""))
           for s in schemas.OFFER_STAGES])
 
 
 def offer_funnel(campaign: Campaign) -> DataFrame:
-    """Per catalog offer: receipts, views, completions, distinct receivers and rates."""
-    offer_events = campaign.events.where(F.col("offer_id").isNotNull())
-    counts = _stage_counts(offer_events, "offer_id")
-    receivers = (offer_events.where(F.col("event") == "offer_received")
-                 .select("offer_id", "account_id").distinct()
-                 .groupBy("offer_id").agg(F.count(F.lit(1)).alias("receivers")))
-    out = (campaign.catalog.select("offer_id", "offer_label", "offer_type")
-           .join(counts, "offer_id", "left").join(receivers, "offer_id", "left"))
+    """Per catalog offer: receipts, views, completions, distinct receivers and rates.
+
+    One chain of aggregates: stage counts per (offer, account), then per offer,
+    where an account with a receipt counts once as a receiver.
+    """
+    per_account = _stage_counts(campaign.events.where(F.col("offer_id").isNotNull()),
+                                ["offer_id", "account_id"])
+    counts = per_account.groupBy("offer_id").agg(
+        *[F.sum(c).alias(c) for c in ("received", "viewed", "completed")],
+        F.count(F.when(F.col("received") > 0, 1)).alias("receivers"))
+    out = campaign.catalog.select("offer_id", "offer_label", "offer_type").join(counts, "offer_id", "left")
     zero = F.lit(0).cast("long")
     out = out.select("offer_id", "offer_label", "offer_type",
                      *[F.coalesce(F.col(c), zero).alias(c)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from offerlytics.functions.columns import event_profit, safe_ratio
 from offerlytics.plans.event_view import EVENT_VIEW_SQL, Campaign
+from offerlytics.session import materialize
 
 TIME = "time_since_test_start"
 
@@ -28,73 +29,86 @@ def _sum0(c) -> F.Column:
     return F.coalesce(F.sum(c), F.lit(0.0))
 
 
-def _all_users(campaign: Campaign) -> DataFrame:
+def account_time_profit(campaign: Campaign) -> DataFrame:
+    """Profit per (account, exact time), and whether the account received an offer then.
+
+    Every timeline report derives all of its branches (sums per time, user
+    counts, segment sums, send times) from this one aggregate, so the plan
+    shuffles the event rows once and reuses that exchange in every branch.
+    """
+    return campaign.events.groupBy("account_id", TIME).agg(
+        _sum0(event_profit()).alias("profit"),
+        F.max(F.col("event") == "offer_received").alias("_received"))
+
+
+def _all_users(base: DataFrame) -> DataFrame:
     """One row: distinct accounts of the view."""
-    return campaign.events.agg(F.count_distinct("account_id").alias("users"))
+    return base.agg(F.count_distinct("account_id").alias("users"))
 
 
-def profit_timeline(campaign: Campaign) -> DataFrame:
+def profit_timeline(campaign: Campaign, base: DataFrame | None = None) -> DataFrame:
     """Profit at each exact time divided by all customers of the view.
 
     The denominator is a one-row aggregate attached with a cross join: its
     size is one row by construction.
     """
-    sums = campaign.events.groupBy(TIME).agg(_sum0(event_profit()).alias("profit"))
-    out = sums.crossJoin(F.broadcast(_all_users(campaign)))
+    base = account_time_profit(campaign) if base is None else base
+    sums = base.groupBy(TIME).agg(_sum0("profit").alias("profit"))
+    out = sums.crossJoin(F.broadcast(_all_users(base)))
     return out.select(TIME, "profit", "users", safe_ratio("profit", "users").alias("profit_per_user"))
 
 
-def segment_profit_sums(campaign: Campaign, segment: str) -> DataFrame:
+def segment_profit_sums(campaign: Campaign, segment: str, base: DataFrame | None = None) -> DataFrame:
     """Profit summed per exact time and non-null segment value (only combinations that occur)."""
-    per_account = campaign.events.groupBy("account_id", TIME).agg(
-        _sum0(event_profit()).alias("profit"))
-    joined = campaign.with_profile(per_account, [segment]).where(F.col(segment).isNotNull())
+    base = account_time_profit(campaign) if base is None else base
+    joined = campaign.with_profile(base, [segment]).where(F.col(segment).isNotNull())
     return joined.groupBy(TIME, segment).agg(F.sum("profit").alias("profit"))
 
 
-def segment_sizes(campaign: Campaign, segment: str) -> DataFrame:
+def segment_sizes(campaign: Campaign, segment: str, base: DataFrame | None = None) -> DataFrame:
     """Distinct accounts of the view per non-null segment value."""
-    accounts = campaign.events.select("account_id").distinct()
+    base = account_time_profit(campaign) if base is None else base
+    accounts = base.select("account_id").distinct()
     joined = campaign.with_profile(accounts, [segment]).where(F.col(segment).isNotNull())
     return joined.groupBy(segment).agg(F.count(F.lit(1)).alias("users"))
 
 
-def segment_grid(campaign: Campaign, segment: str) -> DataFrame:
-    """Dense (time, segment) grid with summed profit, 0 where a segment has no row at a time.
+def segment_grid(campaign: Campaign, segment: str, base: DataFrame | None = None) -> DataFrame:
+    """Dense (time, segment) grid with summed profit and segment size, 0 where a segment has no row.
 
     Rows exist for every time having a row of non-null segment and every
     segment value of the view.  Both sides are aggregated, distinct lists
     (times and segment values), so their cross product is the grid itself.
     """
-    sums = segment_profit_sums(campaign, segment)
+    base = account_time_profit(campaign) if base is None else base
+    sums = segment_profit_sums(campaign, segment, base)
     times = sums.select(TIME).distinct()
-    values = segment_sizes(campaign, segment).select(segment)
-    grid = times.crossJoin(values)
+    sizes = segment_sizes(campaign, segment, base)
+    grid = times.crossJoin(sizes)
     return (grid.join(sums, [TIME, segment], "left")
-            .select(TIME, segment, F.coalesce(F.col("profit"), F.lit(0.0)).alias("profit")))
+            .select(TIME, segment, F.coalesce(F.col("profit"), F.lit(0.0)).alias("profit"), "users"))
 
 
 def segment_time_grid(campaign: Campaign) -> DataFrame:
     """Profit per time and gender, zero-filled."""
-    return segment_grid(campaign, "gender")
+    return segment_grid(campaign, "gender", materialize(account_time_profit(campaign))).select(TIME, "gender", "profit")
 
 
 def segment_profit_timeline(campaign: Campaign, segment: str = "tenure_years") -> DataFrame:
     """Profit per customer at each time for each segment, over the segment's own customers."""
-    grid = segment_grid(campaign, segment).join(segment_sizes(campaign, segment), segment)
+    grid = segment_grid(campaign, segment, materialize(account_time_profit(campaign)))
     return grid.select(TIME, segment, safe_ratio("profit", "users").alias("profit_per_user"))
 
 
 def profit_timeline_report(campaign: Campaign) -> DataFrame:
     """Overall and per-gender profit per customer at each time, flagging offer send times."""
-    overall = profit_timeline(campaign).select(
+    base = materialize(account_time_profit(campaign))
+    overall = profit_timeline(campaign, base).select(
         TIME, F.lit("overall").alias("scope"), F.lit(None).cast("string").alias("gender"),
         "profit_per_user")
-    per_gender = segment_grid(campaign, "gender").join(segment_sizes(campaign, "gender"), "gender")
-    segment = per_gender.select(TIME, F.lit("segment").alias("scope"), "gender",
-                                safe_ratio("profit", "users").alias("profit_per_user"))
-    sent = (campaign.events.where(F.col("event") == "offer_received").select(TIME).distinct()
-            .withColumn("is_campaign_time", F.lit(True)))
+    segment = segment_grid(campaign, "gender", base).select(
+        TIME, F.lit("segment").alias("scope"), "gender", safe_ratio("profit", "users").alias("profit_per_user"))
+    sent = base.where("_received").select(TIME).distinct().withColumn("is_campaign_time", F.lit(True))
     out = overall.unionByName(segment).join(sent, TIME, "left")
     return out.select(TIME, "scope", "gender", "profit_per_user",
                       F.coalesce(F.col("is_campaign_time"), F.lit(False)).alias("is_campaign_time"))
