@@ -89,6 +89,17 @@ class Campaign:
         """The full event view, in its declared column order."""
         return attach_profiles(self.events, self.profiles).select(*schemas.VIEW_COLUMNS)
 
+    @classmethod
+    def from_view(cls, view: DataFrame, catalog: DataFrame | None = None) -> "Campaign":
+        """Reports over a stored event view (see :func:`build_event_view`), without re-cleaning.
+
+        The view's rows already carry the current profile; the per-account
+        profile is recovered with one aggregate per account.
+        """
+        profiles = view.groupBy("account_id").agg(
+            *[F.first(a, ignorenulls=True).alias(a) for a in schemas.PROFILE_ATTRIBUTES])
+        return cls(view.select(*EVENT_COLUMNS), profiles, catalog)
+
     def with_profile(self, df: DataFrame,
                      attributes: Sequence[str] = tuple(schemas.PROFILE_ATTRIBUTES)) -> DataFrame:
         return attach_profiles(df, self.profiles, attributes)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlytics.functions.columns import percent_share
+from offerlytics.operators.counts import category_share, count_of_counts, value_counts
 from offerlytics.operators.ranks import dense_positions
 from offerlytics.plans.accounts import positive_limit_accounts
 from offerlytics.plans.event_view import EVENT_VIEW_SQL, Campaign
@@ -32,8 +33,7 @@ def rows_by_attribute(campaign: Campaign, keys: Sequence[str], attribute: str,
 
 def event_type_counts(campaign: Campaign) -> DataFrame:
     """Events per normalised event name; null names are not counted."""
-    return (campaign.events.where(F.col("event").isNotNull())
-            .groupBy("event").agg(F.count(F.lit(1)).alias("rows")))
+    return value_counts(campaign.events, "event")
 
 
 def gender_share_by_event(campaign: Campaign) -> DataFrame:
@@ -41,25 +41,19 @@ def gender_share_by_event(campaign: Campaign) -> DataFrame:
     named = campaign.events.where(F.col("event").isNotNull())
     counts = rows_by_attribute(campaign, ["event"], "gender", named)
     counts = counts.where(F.col("gender").isNotNull())
-    total = F.sum("rows").over(Window.partitionBy("event"))
-    return counts.select("event", "gender", "rows", percent_share(F.col("rows"), total).alias("share"))
-
-
-def count_of_counts(events: DataFrame, event: str, count_col: str) -> DataFrame:
-    """How many accounts have exactly k rows of ``event``, for each k that occurs."""
-    per_account = events.where(F.col("event") == event).groupBy("account_id").agg(
-        F.count(F.lit(1)).alias(count_col))
-    return per_account.groupBy(count_col).agg(F.count(F.lit(1)).alias("accounts"))
+    return category_share(counts, ["event"]).select("event", "gender", "rows", "share")
 
 
 def offer_frequency(campaign: Campaign) -> DataFrame:
     """Accounts by number of offer_received rows (no zero bucket)."""
-    return count_of_counts(campaign.events, "offer_received", "offers_received")
+    received = campaign.events.where(F.col("event") == "offer_received")
+    return count_of_counts(received, "account_id", "offers_received")
 
 
 def view_frequency(campaign: Campaign) -> DataFrame:
     """Accounts by number of offer_viewed rows (no zero bucket)."""
-    return count_of_counts(campaign.events, "offer_viewed", "offers_viewed")
+    viewed = campaign.events.where(F.col("event") == "offer_viewed")
+    return count_of_counts(viewed, "account_id", "offers_viewed")
 
 
 def received_events(campaign: Campaign) -> DataFrame:
@@ -131,8 +125,7 @@ def offer_gender_rank(campaign: Campaign) -> DataFrame:
     received = campaign.events.where((F.col("event") == "offer_received") & F.col("offer_label").isNotNull())
     counts = rows_by_attribute(campaign, ["offer_label"], "gender", received)
     counts = counts.where(F.col("gender").isNotNull())
-    share = percent_share(F.col("rows"), F.sum("rows").over(Window.partitionBy("offer_label")))
-    ranked = counts.withColumn("received_share", share)
+    ranked = category_share(counts, ["offer_label"], share_col="received_share")
     order = Window.partitionBy("offer_label").orderBy(F.desc("received_share"), F.asc("gender"))
     return ranked.select("offer_label", "gender", "received_share",
                          F.row_number().over(order).cast("int").alias("position"))

@@ -105,3 +105,15 @@ def test_streams_survive_restarts(spark, scratch):
     for r in first + second:
         earliest[r["event_id"]] = min(earliest.get(r["event_id"], r["ingested_at"]), r["ingested_at"])
     assert got == earliest
+
+
+def test_reports_over_a_stored_view_equal_reports_from_raw(spark, scratch):
+    from offerlytics.plans import accounts, event_view, mix, spend
+    from offerlytics.plans.event_view import Campaign
+
+    raw_campaign = fixture_data.campaign(spark, copies=(3, 12))
+    view = event_view.build_event_view(raw_campaign, f"{scratch}/view")
+    stored_campaign = Campaign.from_view(view, fixture_data.catalog(spark))
+    for report in (lambda c: accounts.exposure_report(c, include_profit=True), mix.offer_segment_mix,
+                   spend.limit_distribution, mix.distinct_users):
+        assert rows(report(stored_campaign)) == rows(report(raw_campaign))
