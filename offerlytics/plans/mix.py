@@ -19,6 +19,7 @@ from offerlytics.operators.counts import category_share, count_of_counts, value_
 from offerlytics.operators.ranks import dense_positions
 from offerlytics.plans.accounts import positive_limit_accounts
 from offerlytics.plans.event_view import EVENT_VIEW_SQL, Campaign
+from offerlytics.session import materialize
 from offerlytics.sources import schemas
 
 
@@ -109,7 +110,8 @@ def cohort_order(campaign: Campaign) -> DataFrame:
     """Cohorts of positive-limit accounts by tenure_years descending, with account counts."""
     cohorts = (positive_limit_accounts(campaign).where(F.col("tenure_years").isNotNull())
                .groupBy("tenure_years").agg(F.count(F.lit(1)).alias("accounts")))
-    return dense_positions(cohorts, "tenure_years", descending=True).select(
+    # the small cohort table feeds several branches of the position plan
+    return dense_positions(materialize(cohorts), "tenure_years", descending=True).select(
         "tenure_years", "accounts", "position")
 
 
@@ -117,7 +119,7 @@ def campaign_times(campaign: Campaign) -> DataFrame:
     """Distinct times of offer_received rows, ascending, numbered from 1."""
     times = (campaign.events.where(F.col("event") == "offer_received")
              .select("time_since_test_start").distinct())
-    return dense_positions(times, "time_since_test_start").select("time_since_test_start", "position")
+    return dense_positions(materialize(times), "time_since_test_start").select("time_since_test_start", "position")
 
 
 def offer_gender_rank(campaign: Campaign) -> DataFrame:
@@ -163,7 +165,8 @@ def offer_segment_mix(campaign: Campaign) -> DataFrame:
     genders, both small aggregated tables.
     """
     counts = rows_by_attribute(campaign, ["event", "offer_label"], "gender")
-    counts = counts.where(F.col("gender").isNotNull())
+    # one row per (event, label, gender): small, and read by both distributions below
+    counts = materialize(counts.where(F.col("gender").isNotNull()))
     offer_rows = counts.where(F.col("offer_label").isNotNull())
     per_offer = stage_share_matrix(offer_rows, "gender", schemas.OFFER_STAGES, keys=["offer_label"])
     tx = (counts.where(F.col("event") == "transaction").groupBy("gender")

@@ -23,3 +23,16 @@ def test_filters_reach_the_scan(spark, data_root):
     plan = _plan(df)
     assert "PushedFilters" in plan
     assert "IsNotNull(offer_id)" in plan or "IsNotNull(offer_label)" in plan
+
+
+def test_one_per_key_limits_rows_before_the_shuffle(spark):
+    """A key holding a third of the rows still sends at most one row per input partition."""
+    from offerlytics.operators.dedupe import one_per_key
+
+    # made-up rows: key 0 is a very hot key
+    df = spark.range(0, 30000).selectExpr("CASE WHEN id % 3 = 0 THEN 0 ELSE id END AS k", "id AS t")
+    out = one_per_key(df, "k", "t")
+    plan = _plan(out)
+    before_shuffle = plan.split("Exchange hashpartitioning")[1]
+    assert "WindowGroupLimit" in before_shuffle
+    assert out.where("k = 0").collect()[0]["t"] == 0
