@@ -101,17 +101,34 @@ def segment_profit_timeline(campaign: Campaign, segment: str = "tenure_years") -
 
 
 def profit_timeline_report(campaign: Campaign) -> DataFrame:
-    """Overall and per-gender profit per customer at each time, flagging offer send times."""
-    base = materialize(account_time_profit(campaign))
-    overall = profit_timeline(campaign, base).select(
+    """Overall and per-gender profit per customer at each time, flagging offer send times.
+
+    The per-(account, time) aggregate is joined to each account's gender once;
+    one ``rollup(time, gender)`` then gives the overall sums, the per-gender
+    sums and the send-time flag, and one ``rollup(gender)`` over the distinct
+    accounts gives every denominator.
+    """
+    base = materialize(campaign.with_profile(account_time_profit(campaign), ["gender"]))
+    sums = base.rollup(TIME, "gender").agg(
+        F.sum("profit").alias("profit"), F.max("_received").alias("_sent"),
+        F.grouping_id(TIME, "gender").alias("_level"))
+    users = base.select("account_id", "gender").distinct().rollup("gender").agg(
+        F.count(F.lit(1)).alias("users"), F.grouping("gender").alias("_all"))
+    total_users = users.where("_all = 1").select("users")
+    overall = sums.where("_level = 1").crossJoin(F.broadcast(total_users)).select(
         TIME, F.lit("overall").alias("scope"), F.lit(None).cast("string").alias("gender"),
-        "profit_per_user")
-    segment = segment_grid(campaign, "gender", base).select(
-        TIME, F.lit("segment").alias("scope"), "gender", safe_ratio("profit", "users").alias("profit_per_user"))
-    sent = base.where("_received").select(TIME).distinct().withColumn("is_campaign_time", F.lit(True))
-    out = overall.unionByName(segment).join(sent, TIME, "left")
-    return out.select(TIME, "scope", "gender", "profit_per_user",
-                      F.coalesce(F.col("is_campaign_time"), F.lit(False)).alias("is_campaign_time"))
+        safe_ratio("profit", "users").alias("profit_per_user"),
+        F.coalesce(F.col("_sent"), F.lit(False)).alias("is_campaign_time"))
+    per_gender = sums.where((F.col("_level") == 0) & F.col("gender").isNotNull())
+    sizes = users.where((F.col("_all") == 0) & F.col("gender").isNotNull()).select("gender", "users")
+    # dense grid: times that have a row of known gender, by every gender of the view
+    grid = per_gender.select(TIME).distinct().crossJoin(sizes)
+    segment = (grid.join(per_gender.select(TIME, "gender", "profit"), [TIME, "gender"], "left")
+               .join(overall.select(TIME, "is_campaign_time"), TIME)
+               .select(TIME, F.lit("segment").alias("scope"), "gender",
+                       safe_ratio(F.coalesce(F.col("profit"), F.lit(0.0)), F.col("users")).alias("profit_per_user"),
+                       "is_campaign_time"))
+    return overall.unionByName(segment)
 
 
 def cohort_profit_summary(campaign: Campaign) -> DataFrame:
