@@ -53,7 +53,7 @@ def _fe_estimate(acc: DataFrame, by: list[str]) -> DataFrame:
         F.count(F.when(F.col("_v") > 0, 1)).alias("strata"),
         F.try_divide(F.sum(w * F.col("_c")), F.sum(w * F.col("_v"))).alias("uplift_per_offer"),
         F.sum(w * F.col("_v")).alias("_sxx"))
-    # residual pass for the robust standard error
+    # residual pass for the robust standard error (without groups, est is a single row)
     resid = acc.join(moments.select(*by, "stratum", "_mk", "_my"), [*by, "stratum"]).join(
         est.select(*by, "uplift_per_offer"), by) if by else acc.join(
         moments.select("stratum", "_mk", "_my"), "stratum").crossJoin(est.select("uplift_per_offer"))
