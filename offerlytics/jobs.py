@@ -198,6 +198,11 @@ def channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.channel_reach(load_campaign(spark, data_dir, profiles=False))
 
 
+def channel_reach_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and gender: receipts, views and completions of the offers using the channel."""
+    return offers.channel_reach_by_gender(load_campaign(spark, data_dir))
+
+
 def completion_without_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per offer: completions without an earlier view."""
     return offers.completion_without_view(load_campaign(spark, data_dir, profiles=False))

@@ -75,6 +75,24 @@ def channel_reach(campaign: Campaign) -> DataFrame:
         *[F.coalesce(F.sum(c), zero).alias(c) for c in ("received", "viewed", "completed")])
 
 
+def channel_reach_by_gender(campaign: Campaign) -> DataFrame:
+    """Per channel and gender: receipts, views and completions of the offers listing the channel.
+
+    Stage counts are taken per (offer, account) first, joined to one profile
+    row per account, summed per (offer, gender) and only then spread over the
+    catalog's channels, so the channel join sees an offers-by-genders table.
+    Rows of unknown gender are left out; a channel listed twice counts once.
+    """
+    per_account = _stage_counts(campaign.events.where(F.col("offer_id").isNotNull()),
+                                ["offer_id", "account_id"])
+    with_gender = campaign.with_profile(per_account, ["gender"]).where(F.col("gender").isNotNull())
+    stages = ("received", "viewed", "completed")
+    per_offer = with_gender.groupBy("offer_id", "gender").agg(*[F.sum(c).alias(c) for c in stages])
+    channels = campaign.catalog.select("offer_id", F.explode(F.array_distinct("channels")).alias("channel"))
+    joined = channels.join(per_offer, "offer_id")
+    return joined.groupBy("channel", "gender").agg(*[F.sum(c).alias(c) for c in stages])
+
+
 def completion_without_view(campaign: Campaign) -> DataFrame:
     """Per offer label: completions with no earlier-or-simultaneous view of that offer by the account.
 
@@ -268,3 +286,14 @@ def offer_influenced_spend(campaign: Campaign) -> DataFrame:
                       F.coalesce("transactions", zero).alias("transactions"),
                       F.coalesce("spend", F.lit(0.0)).alias("spend"),
                       F.coalesce("accounts", zero).alias("accounts"))
+
+CHANNEL_REACH_BY_GENDER_SQL = EVENT_VIEW_SQL + """, ch AS (
+    SELECT DISTINCT offer_id, unnest(channels) AS channel FROM offer_catalog
+), c AS (
+    SELECT offer_id, gender, count(*) FILTER (WHERE event = 'offer_received') AS received,
+           count(*) FILTER (WHERE event = 'offer_viewed') AS viewed,
+           count(*) FILTER (WHERE event = 'offer_completed') AS completed
+    FROM event_view WHERE offer_id IS NOT NULL AND gender IS NOT NULL GROUP BY offer_id, gender)
+SELECT channel, gender, CAST(sum(received) AS BIGINT) AS received, CAST(sum(viewed) AS BIGINT) AS viewed,
+       CAST(sum(completed) AS BIGINT) AS completed
+FROM ch JOIN c USING (offer_id) GROUP BY channel, gender"""
