@@ -24,7 +24,6 @@ from offerlytics.plans.event_view import Campaign
 from offerlytics.session import checkpoint_root
 
 GENDER_LEVELS = ["M", "F", "O", "NI"]
-OFFER_TYPES = ["bogo", "discount", "informational"]
 
 
 def received_pairs(campaign: Campaign) -> DataFrame:
@@ -42,7 +41,7 @@ def pair_features(pairs: DataFrame, campaign: Campaign) -> DataFrame:
     """Profile and catalog attributes of each pair as numeric columns, missing values flagged."""
     prof = campaign.profiles.select("account_id", "gender", "age", "credit_card_limit",
                                     "tenure_years", "tenure_days")
-    offers = campaign.catalog.select("offer_id", "offer_type")
+    offers = campaign.catalog.select("offer_id", "offer_label")
     df = pairs.join(prof, "account_id", "left").join(offers, "offer_id")
     limit = F.when(F.col("credit_card_limit") > 0, F.col("credit_card_limit"))
     age = F.col("age").cast("double")
@@ -61,7 +60,7 @@ def pair_features(pairs: DataFrame, campaign: Campaign) -> DataFrame:
         F.coalesce(F.col("tenure_years").cast("double"), F.lit(0.0)).alias("tenure_years"),
         days.isNull().cast("double").alias("no_tenure"),
     ]
-    return df.select("account_id", "offer_id", "label", *cols)
+    return df.select("account_id", "offer_id", "offer_label", "label", *cols)
 
 
 FEATURES = [*[f"g_{g}" for g in GENDER_LEVELS], "g_missing", "log_limit", "no_limit", "age", "age_sq",
@@ -72,7 +71,7 @@ def completion_propensity(campaign: Campaign, folds: int = 3, max_iter: int = 10
                           reg_param: float = 0.0, seed: int = 7) -> DataFrame:
     """Cross-fitted completion probability for each received (account, offer) pair.
 
-    The model is a logistic regression on the offer (one-hot) and the
+    The model is a logistic regression on the catalog offer (one-hot of its label) and the
     customer's profile attributes (gender, log limit, age and its square,
     tenure), fitted with Spark ML; logistic regression keeps the scores
     calibrated to observed completion rates.
@@ -84,7 +83,7 @@ def completion_propensity(campaign: Campaign, folds: int = 3, max_iter: int = 10
     checkpoint_root(data.sparkSession)
     data = data.checkpoint()
     stages = [
-        StringIndexer(inputCol="offer_id", outputCol="_offer_ix", handleInvalid="keep"),
+        StringIndexer(inputCol="offer_label", outputCol="_offer_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["_offer_ix"], outputCols=["_offer_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["_offer_vec", *FEATURES], outputCol="features"),
         LogisticRegression(labelCol="label", featuresCol="features", maxIter=max_iter, regParam=reg_param),
