@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlytics.functions.columns import event_profit, normalize_event, safe_ratio
-from offerlytics.operators.upsert import read_if_exists
+from offerlytics.operators.upsert import read_if_exists, touched_partitions
 from offerlytics.plans.event_view import first_arrivals
 from offerlytics.sources import schemas
 
@@ -77,8 +77,7 @@ def store_new_events(batch: DataFrame, batch_id: int, path: str, block_size: int
         F.lit(batch_id).cast("long").alias("batch_id"))
     stored = read_if_exists(spark, path, first.schema)
     if stored is not None:
-        touched = first.select("event_block").distinct()
-        seen = (stored.join(touched, "event_block", "left_semi")
+        seen = (touched_partitions(stored, first, "event_block")
                 .where(F.col("batch_id") < batch_id).select("event_id"))
         first = first.join(seen, "event_id", "left_anti")
     _overwrite_partitions(first, path, "event_block", "batch_id")
