@@ -375,34 +375,43 @@ def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- streaming ------------------------------------------------------------------------------
 
-def _event_source(data_dir: str) -> tuple[str, str]:
-    """Stream the event-log file of the data folder (the folder holds the other tables too)."""
-    return data_dir.rstrip("/"), "offer_events.parquet"
+def _event_source(spark: SparkSession, data_dir: str) -> str | tuple[str, str]:
+    """The event log as a stream source: its folder, or the data folder filtered to its file.
+
+    A table stored as a folder of part files is streamed as that folder; a
+    table stored as one Parquet file is streamed from the data folder with a
+    file-name filter, since a file stream reads folders.
+    """
+    path = table_path(data_dir, "offer_events")
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/offer_events.parquet"):
+        return data_dir.rstrip("/"), "offer_events.parquet"
+    return path
 
 
 def ingest_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed event records into a raw Parquet table, exactly once."""
     home = stored.table_home(spark, "ingest_events_stream", data_dir)
-    return streams.ingest(spark, _event_source(data_dir), f"{home}/table", f"{home}/checkpoint")
+    return streams.ingest(spark, _event_source(spark, data_dir), f"{home}/table", f"{home}/checkpoint")
 
 
 def dedupe_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the event records, emitting each event once (its earliest record)."""
     home = stored.table_home(spark, "dedupe_events_stream", data_dir)
-    return streams.dedupe(spark, _event_source(data_dir), home)
+    return streams.dedupe(spark, _event_source(spark, data_dir), home)
 
 
 def profit_timeline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the overall profit-per-customer timeline up to date as events stream in."""
     home = stored.table_home(spark, "profit_timeline_stream", data_dir)
-    return streams.profit_timeline(spark, _event_source(data_dir), home)
+    return streams.profit_timeline(spark, _event_source(spark, data_dir), home)
 
 
 def stage_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running receipts, views and completions per offer label as events stream in."""
     home = stored.table_home(spark, "stage_counts_stream", data_dir)
     catalog = read_catalog(spark, table_path(data_dir, "offer_catalog"))
-    return streams.stage_counts(spark, _event_source(data_dir), catalog, home)
+    return streams.stage_counts(spark, _event_source(spark, data_dir), catalog, home)
 
 
 # --- models and estimates ----------------------------------------------------------------------

@@ -1,6 +1,7 @@
 """Comparison helpers shared by the tests."""
 
 import math
+import os
 
 import duckdb
 import pandas as pd
@@ -30,7 +31,9 @@ def duck(sf_dir, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
+        path = f"{sf_dir}/{t}.parquet"
+        source = f"{path}/*.parquet" if os.path.isdir(path) else path
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source}')")
     return con.execute(sql).df()
 
 
