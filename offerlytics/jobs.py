@@ -203,6 +203,11 @@ def channel_reach_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.channel_reach_by_gender(load_campaign(spark, data_dir))
 
 
+def offer_repeat_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completion rate of a receipt by how many times the offer had been received before."""
+    return offers.offer_repeat_effect(load_campaign(spark, data_dir, profiles=False))
+
+
 def completion_without_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per offer: completions without an earlier view."""
     return offers.completion_without_view(load_campaign(spark, data_dir, profiles=False))

@@ -93,6 +93,40 @@ def channel_reach_by_gender(campaign: Campaign) -> DataFrame:
     return joined.groupBy("channel", "gender").agg(*[F.sum(c).alias(c) for c in stages])
 
 
+def offer_repeat_effect(campaign: Campaign) -> DataFrame:
+    """Completion rate of a receipt by how many times the customer had received that offer.
+
+    A receipt of a catalog offer at time ``r`` is the k-th when the account
+    received the offer at k - 1 earlier distinct times.  It counts as completed
+    when the account completed that offer at or after ``r``, before its next
+    receipt of the offer and within ``r + 24 * duration`` hours.  One row per
+    offer type and k.  The windows run over one (account, offer) pair's distinct
+    receipt and completion times.
+    """
+    ev = campaign.events.where(F.col("offer_type").isNotNull())
+    rec = ev.where(F.col("event") == "offer_received").select(
+        "account_id", "offer_id", F.col(TIME).alias("_t"), F.lit(0).alias("_kind")).distinct()
+    done = ev.where(F.col("event") == "offer_completed").select(
+        "account_id", "offer_id", F.col(TIME).alias("_t"), F.lit(1).alias("_kind")).distinct()
+    order = Window.partitionBy("account_id", "offer_id").orderBy("_t", "_kind")
+    ahead = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    after = order.rowsBetween(1, Window.unboundedFollowing)
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = rec.unionByName(done).select(
+        "*",
+        F.sum(F.when(F.col("_kind") == 0, 1).otherwise(0)).over(upto).alias("repeat"),
+        F.min(F.when(F.col("_kind") == 1, F.col("_t"))).over(ahead).alias("_done"),
+        F.min(F.when(F.col("_kind") == 0, F.col("_t"))).over(after).alias("_next"))
+    receipts = marked.where(F.col("_kind") == 0).join(
+        campaign.catalog.select("offer_id", "offer_type", "duration"), "offer_id")
+    completed = (F.col("_done").isNotNull()
+                 & (F.col("_next").isNull() | (F.col("_done") < F.col("_next")))
+                 & (F.col("_done") <= F.col("_t") + F.lit(24.0) * F.col("duration")))
+    out = receipts.groupBy("offer_type", F.col("repeat").cast("long").alias("repeat")).agg(
+        F.count(F.lit(1)).alias("receipts"), F.count(F.when(completed, 1)).alias("completed"))
+    return out.withColumn("completion_rate", safe_ratio("completed", "receipts"))
+
+
 def completion_without_view(campaign: Campaign) -> DataFrame:
     """Per offer label: completions with no earlier-or-simultaneous view of that offer by the account.
 
@@ -297,3 +331,21 @@ CHANNEL_REACH_BY_GENDER_SQL = EVENT_VIEW_SQL + """, ch AS (
 SELECT channel, gender, CAST(sum(received) AS BIGINT) AS received, CAST(sum(viewed) AS BIGINT) AS viewed,
        CAST(sum(completed) AS BIGINT) AS completed
 FROM ch JOIN c USING (offer_id) GROUP BY channel, gender"""
+
+OFFER_REPEAT_EFFECT_SQL = EVENT_VIEW_SQL + """, rec AS (
+    SELECT DISTINCT account_id, offer_id, offer_type, time_since_test_start AS r FROM event_view
+    WHERE offer_type IS NOT NULL AND event = 'offer_received'
+), ranked AS (
+    SELECT r.*, row_number() OVER (PARTITION BY account_id, offer_id ORDER BY r) AS k,
+           lead(r) OVER (PARTITION BY account_id, offer_id ORDER BY r) AS nxt, c.duration
+    FROM rec r JOIN offer_catalog c USING (offer_id)
+), done AS (
+    SELECT DISTINCT account_id, offer_id, time_since_test_start AS d FROM event_view
+    WHERE offer_type IS NOT NULL AND event = 'offer_completed')
+SELECT offer_type, CAST(k AS BIGINT) AS repeat, count(*) AS receipts,
+       count(*) FILTER (WHERE EXISTS (
+           SELECT 1 FROM done x WHERE x.account_id = ranked.account_id AND x.offer_id = ranked.offer_id
+             AND x.d >= ranked.r AND (ranked.nxt IS NULL OR x.d < ranked.nxt)
+             AND x.d <= ranked.r + 24 * ranked.duration)) AS completed,
+       completed / receipts AS completion_rate
+FROM ranked GROUP BY offer_type, k"""

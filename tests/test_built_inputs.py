@@ -149,3 +149,21 @@ def test_propensity_learns_a_planted_signal(spark):
     decile = np.minimum((scored.score.rank(method="first") - 1) * 10 // len(scored), 9)
     calib = scored.groupby(decile).agg(s=("score", "mean"), y=("label", "mean"))
     assert (calib.s - calib.y).abs().max() <= 0.08
+
+
+def test_offer_repeat_effect_brute_force(camp, pview):
+    dur = {o[0]: (o[1], o[4]) for o in built_campaign.OFFERS}
+    want = {}
+    for (acc, offer), g in pview[pview.offer_id.isin(list(dur))].groupby(["account_id", "offer_id"]):
+        recs = sorted(set(g[g.event == "offer_received"].time_since_test_start))
+        dones = sorted(set(g[g.event == "offer_completed"].time_since_test_start))
+        otype, days = dur[offer]
+        for k, r in enumerate(recs, start=1):
+            nxt = recs[k] if k < len(recs) else None
+            ok = any(d >= r and (nxt is None or d < nxt) and d <= r + 24 * days for d in dones)
+            w = want.setdefault((otype, k), [0, 0])
+            w[0] += 1
+            w[1] += int(ok)
+    got = {(r["offer_type"], r["repeat"]): (r["receipts"], r["completed"])
+           for r in offers.offer_repeat_effect(camp).collect()}
+    assert got == {k: tuple(v) for k, v in want.items()}
