@@ -68,7 +68,7 @@ FEATURES = [*[f"g_{g}" for g in GENDER_LEVELS], "g_missing", "log_limit", "no_li
 
 
 def completion_propensity(campaign: Campaign, folds: int = 3, max_iter: int = 100,
-                          reg_param: float = 0.0, seed: int = 7) -> DataFrame:
+                          reg_param: float = 0.0, seed: int = 7, tol: float = 1e-4) -> DataFrame:
     """Cross-fitted completion probability for each received (account, offer) pair.
 
     The model is a logistic regression on the catalog offer (one-hot of its label) and the
@@ -86,7 +86,8 @@ def completion_propensity(campaign: Campaign, folds: int = 3, max_iter: int = 10
         StringIndexer(inputCol="offer_label", outputCol="_offer_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["_offer_ix"], outputCols=["_offer_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["_offer_vec", *FEATURES], outputCol="features"),
-        LogisticRegression(labelCol="label", featuresCol="features", maxIter=max_iter, regParam=reg_param),
+        LogisticRegression(labelCol="label", featuresCol="features", maxIter=max_iter, regParam=reg_param,
+                           tol=tol),
     ]
     scored = None
     for k in range(folds):
