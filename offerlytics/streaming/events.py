@@ -35,12 +35,16 @@ ACCOUNT_BUCKETS = 64  # hash buckets of the stored account ids
 EVENT_COLUMNS = [f.name for f in schemas.EVENTS.fields]
 
 
+MAX_FILES_PER_TRIGGER = 1000  # bounds the size of one micro-batch when a backlog is read
+
+
 def event_stream(spark: SparkSession, source: str | tuple[str, str],
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Event records landing in a folder, as a stream with the declared schema.
 
     ``source`` is a landing folder, or a pair (folder, file-name glob) to
-    stream only the matching files of a shared folder.
+    stream only the matching files of a shared folder.  A backlog is read in
+    micro-batches of at most ``max_files_per_trigger`` files.
     """
     reader = spark.readStream.schema(schemas.EVENTS)
     if isinstance(source, tuple):
