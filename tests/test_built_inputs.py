@@ -1,9 +1,7 @@
 """Queries without reference SQL, on a small made-up campaign with dirty rows (see built_campaign)."""
 
 import numpy as np
-import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from offerlytics.plans import mix, offers, spend, uplift
 from offerlytics.plans.event_view import campaign_from_tables
