@@ -126,3 +126,17 @@ def test_view_keeps_one_row_per_event(camp):
     view = camp.view()
     assert view.count() == 16
     assert view.select("event_id").distinct().count() == 16
+
+
+def test_salting_hot_accounts_keeps_the_view(spark):
+    from offerlytics.plans.event_view import campaign_from_tables
+    from tests.helpers import rows as collected
+
+    args = (fixture_data.raw_events(spark, copies=(3, 12)), fixture_data.raw_profiles(spark),
+            fixture_data.catalog(spark))
+    plain = campaign_from_tables(*args, hot_rows=10**9).view()  # no account is hot
+    salted = campaign_from_tables(*args, hot_rows=3)  # A, B and C are hot
+    assert salted.hot.count() == 3
+    assert collected(salted.view()) == collected(plain)
+    plan = salted.view()._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan
