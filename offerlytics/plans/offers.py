@@ -130,18 +130,22 @@ def offer_repeat_effect(campaign: Campaign) -> DataFrame:
 def completion_without_view(campaign: Campaign) -> DataFrame:
     """Per offer label: completions with no earlier-or-simultaneous view of that offer by the account.
 
-    Views are reduced to the first view time per (account, offer) before the
-    join, so each completion meets at most one row.
+    Views are reduced to the first view time per (account, offer) and
+    completions to counts per (account, offer, time) before the join.
     """
     labelled = campaign.events.where(F.col("offer_label").isNotNull())
     first_view = (labelled.where(F.col("event") == "offer_viewed")
                   .groupBy("account_id", "offer_id").agg(F.min(TIME).alias("_first_view")))
-    done = labelled.where(F.col("event") == "offer_completed").select(
-        "account_id", "offer_id", "offer_label", TIME)
+    # completions counted per (account, offer, time) first: a busy pair brings one
+    # row per distinct time to the join, not one per completion
+    done = (labelled.where(F.col("event") == "offer_completed")
+            .groupBy("account_id", "offer_id", "offer_label", TIME).agg(F.count(F.lit(1)).alias("_n")))
     joined = done.join(first_view, ["account_id", "offer_id"], "left")
     unviewed = F.col("_first_view").isNull() | (F.col("_first_view") > F.col(TIME))
-    out = joined.groupBy("offer_label").agg(F.count(F.lit(1)).alias("completions"),
-                                            F.count(F.when(unviewed, 1)).alias("unviewed"))
+    zero = F.lit(0).cast("long")
+    out = joined.groupBy("offer_label").agg(
+        F.sum("_n").alias("completions"),
+        F.coalesce(F.sum(F.when(unviewed, F.col("_n"))), zero).alias("unviewed"))
     return out.withColumn("unviewed_share", safe_ratio("unviewed", "completions"))
 
 
