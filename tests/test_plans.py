@@ -36,3 +36,18 @@ def test_one_per_key_limits_rows_before_the_shuffle(spark):
     before_shuffle = plan.split("Exchange hashpartitioning")[1]
     assert "WindowGroupLimit" in before_shuffle
     assert out.where("k = 0").collect()[0]["t"] == 0
+
+
+def test_salted_view_equals_plain_view_on_stored_tables(spark, data_root):
+    from offerlytics.plans.event_view import campaign_from_tables
+    from offerlytics.sources.tables import read_catalog, read_events, read_profiles, table_path
+    from tests.helpers import rows
+
+    sf = os.path.join(data_root, "sf0.001")
+    tables = (read_events(spark, table_path(sf, "offer_events")),
+              read_profiles(spark, table_path(sf, "customer_profiles")),
+              read_catalog(spark, table_path(sf, "offer_catalog")))
+    salted = campaign_from_tables(*tables, hot_rows=300)  # the busiest account is hot
+    assert salted.hot.count() >= 1
+    plain = campaign_from_tables(*tables, hot_rows=10**12)
+    assert rows(salted.view()) == rows(plain.view())
