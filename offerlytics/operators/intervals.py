@@ -32,6 +32,7 @@ def interval_sums(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
     one column per value (0 when no point falls inside).
     """
     keys, values = list(keys), list(values)
+    id_type = intervals.schema[interval_id].dataType
 
     def blk(c: str):
         return F.floor(F.col(c) / F.lit(block_width)).cast("long")
@@ -39,14 +40,14 @@ def interval_sums(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
     pts = (points.groupBy(*keys, F.col(time).alias("_t"))
            .agg(*[F.sum(v).alias(v) for v in values])
            .select(*keys, "_t", blk("_t").alias("_blk"), F.lit(1).alias("_kind"),
-                   F.lit(None).cast("string").alias("_iid"), *values))
+                   F.lit(None).cast(id_type).alias("_iid"), *values))
     # kind 0 sorts before points at the same time (start is inclusive: read C(start-)),
     # kind 2 sorts after them (end is inclusive: read C(end)).
     zeros = [F.lit(0.0).alias(v) for v in values]
     starts = intervals.select(*keys, F.col(start).alias("_t"), blk(start).alias("_blk"),
-                              F.lit(0).alias("_kind"), F.col(interval_id).cast("string").alias("_iid"), *zeros)
+                              F.lit(0).alias("_kind"), F.col(interval_id).alias("_iid"), *zeros)
     ends = intervals.select(*keys, F.col(end).alias("_t"), blk(end).alias("_blk"),
-                            F.lit(2).alias("_kind"), F.col(interval_id).cast("string").alias("_iid"), *zeros)
+                            F.lit(2).alias("_kind"), F.col(interval_id).alias("_iid"), *zeros)
     rows = pts.unionByName(starts).unionByName(ends)
 
     within = Window.partitionBy(*keys, "_blk").orderBy("_t", "_kind").rowsBetween(
@@ -59,8 +60,8 @@ def interval_sums(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
                                                    for v in values])
     marks = running.where(F.col("_kind") != 1).join(offsets, [*keys, "_blk"])
     cum = marks.select("_iid", "_kind", *[(F.col(v) + F.col(f"_o_{v}")).alias(v) for v in values])
+    # every interval has its own start and end rows, so this lists every interval
     per = cum.groupBy("_iid").agg(
         *[(F.sum(F.when(F.col("_kind") == 2, F.col(v)))
            - F.sum(F.when(F.col("_kind") == 0, F.col(v)))).alias(v) for v in values])
-    return intervals.select(interval_id).join(per, intervals[interval_id].cast("string") == per["_iid"], "left") \
-        .select(interval_id, *[F.coalesce(F.col(v), F.lit(0.0)).alias(v) for v in values])
+    return per.select(F.col("_iid").alias(interval_id), *[F.coalesce(F.col(v), F.lit(0.0)).alias(v) for v in values])
