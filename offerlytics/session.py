@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +10,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder that the session names in ``spark.checkpoint.dir``.
 
     Jobs write their stored tables, streaming checkpoints and lineage cuts
-    below it.  When the setting is absent in a local session, a fresh local
-    folder is taken and registered, so later calls agree; a cluster session
-    without the setting is an error.
+    below it, so every executor must be able to read it; a session without the
+    setting (or a folder given to ``SparkContext.setCheckpointDir``) is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage; "
-                               "executors must be able to read what other executors wrote")
-        root = tempfile.mkdtemp(prefix="offerlytics-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share; "
+                           "stored tables and checkpoints are written there")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
