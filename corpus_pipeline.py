@@ -1,9 +1,81 @@
 """Prepares a raw document table for training, stage by stage.
 
-Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame; it is written
-as Parquet and read again before the next stage works on it.
+Documents without recognisable language go, near copies are cut down to one document,
+long repeated passages are removed, the sources are mixed to their target weights, and
+the result is encoded as token ids.
+
+Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame.  It is written as
+Parquet and read again before the next stage works on all that is left; every stage but
+the last returns the columns of ``docs``.
 """
 
 from __future__ import annotations
 
-STAGES = []
+import os
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from offerlytics.llm import language_id, mixing, near_duplicates, sentencepieces, suffixes
+from offerlytics.llm.tables import limit_batches, read_corpus, stored
+
+PASSAGE_BYTES = 200  # about 50 short words
+
+
+def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keeps the documents in which a language is recognised; null, empty and letterless texts go."""
+    limit_batches(spark)
+    model = language_id.train(docs)
+    known = docs.withColumn("recognised", language_id.language_of(F.col("text"), model).lang)
+    return known.where(F.col("recognised") != language_id.UNDETERMINED).select(docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keeps one document of each group that shares 80 % of its five-word shingles."""
+    limit_batches(spark)
+    kept = near_duplicates.near_duplicates(docs, width=5, least=80).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+
+
+def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Takes repeated passages out of the texts; a document with nothing left goes.
+
+    Characters that a removed passage cuts through are dropped with it.
+    """
+    limit_batches(spark)
+    kept = suffixes.without_repeats(docs, PASSAGE_BYTES).where("n_removed > 0").select("doc_id", "kept")
+    left = F.when(F.col("kept").isNull(), F.col("text")).otherwise(suffixes.as_text(F.col("kept")))
+    texts = docs.join(kept, "doc_id", "left").withColumn("text", left).where(F.col("text").rlike(r"\S"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Mixes the sources to weights of 5, 2 and 1 in turn, half again as many words as there are."""
+    limit_batches(spark)
+    sized = mixing.sized_documents(docs, (5, 2, 1), share=1.5, most=2.0)
+    return mixing.mixed_texts(docs, mixing.mixed_pieces(sized))
+
+
+def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Token ids of every text, with the source bytes at which the pieces start and end."""
+    limit_batches(spark)
+    model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    return sentencepieces.encode_documents(docs, model).select("doc_id", "ids", "offsets")
+
+
+STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("language", identify_language),
+    ("near duplicates", drop_near_duplicates),
+    ("repeated passages", remove_repeated_passages),
+    ("source mix", mix_sources),
+    ("token ids", encode_pieces),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stages applied to the table ``documents`` of a data folder."""
+    docs = read_corpus(spark, data_dir, "documents")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "_"))
+    return docs

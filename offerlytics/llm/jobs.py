@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlytics.llm import language_id, mixing, quality, sentencepieces, toxicity
+from offerlytics.llm import html_pages, language_id, mixing, near_duplicates, quality, sentencepieces, suffixes, toxicity, vectors
 from offerlytics.llm.labels import fold
 from offerlytics.llm.tables import read_corpus, stored
 
@@ -28,12 +28,24 @@ def encode_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def extract_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length, by wrappers inferred from all pages of its host."""
+    pages = read_corpus(spark, data_dir, "pages")
+    texts = html_pages.main_texts(pages, html_pages.infer_wrappers(pages))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of half again the corpus takes from every document, sources weighing 5, 2, 1 in turn."""
     sized = mixing.sized_documents(read_corpus(spark, data_dir, "documents"), (5, 2, 1), share=1.5, most=2.0)
     return mixing.taken_words(sized, mixing.mixed_pieces(sized))
 
 
+def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles, directly or through others."""
+    return near_duplicates.near_duplicates(read_corpus(spark, data_dir, "documents"), width=3, least=85)
+
+
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of four folds in five."""
     docs, labels = read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "labels")
@@ -43,6 +55,17 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document once all passages of 400 bytes that occur twice are gone."""
+    return suffixes.without_repeats(read_corpus(spark, data_dir, "documents")).drop("kept")
+
+
+def link_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embedding vectors of one label with a cosine of 0.93 or more."""
+    found = vectors.linked_vectors(read_corpus(spark, data_dir, "embeddings"), least=0.93)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
 def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from three folds in four."""
     docs = read_corpus(spark, data_dir, "documents")

@@ -16,9 +16,13 @@ def fold(doc_id: Column, folds: int) -> Column:
 def rows_per_class(labelled: DataFrame, label: str, most: int) -> DataFrame:
     """``doc_id`` and ``label`` of at most ``most`` documents of each class, chosen by a hash of the id.
 
-    Spark keeps the first rows of each class in every task before it brings a class
-    together, so a frequent class costs no more than a rare one.
+    The classes are counted first, and only rows whose hash is low enough to leave about
+    four times ``most`` of them are ranked, so a frequent class costs no more than a rare one.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = labelled.select("doc_id", label).withColumn("place", F.row_number().over(order))
-    return stored(ranked.where(F.col("place") <= most).drop("place"), "labelled")
+    labelled = labelled.select("doc_id", label)
+    counts = labelled.groupBy(label).agg(F.count("*").alias("rows"))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
+    order = Window.partitionBy(label).orderBy("draw", "doc_id")
+    ranked = (labelled.withColumn("draw", draw).join(counts, label)
+              .where(F.col("draw") * F.col("rows") <= 4 * most + 100).withColumn("place", F.row_number().over(order)))
+    return stored(ranked.where(F.col("place") <= most).select("doc_id", label), "labelled")

@@ -15,6 +15,7 @@ driver; documents never do.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -167,3 +168,26 @@ def taken_words(sized: DataFrame, pieces: DataFrame) -> DataFrame:
     taken = pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
     return (sized.join(taken, "doc_id", "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+
+
+def mixed_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The documents as the mix has them, in the columns of ``docs``.
+
+    A document gives one row for every pass that takes words from it; its ``text`` has the
+    words taken (the text as it was, if these are all) and ``n_chars`` their length.
+    """
+    @F.pandas_udf("string")
+    def taken(texts: pd.Series, parts: pd.Series) -> pd.Series:
+        out = []
+        for text, spans in zip(texts, parts):
+            edges = [(m.start(), m.end()) for m in re.finditer(WORD, text)]
+            if sum(span["words"] for span in spans) < len(edges):
+                text = "\n".join(text[edges[span["first_word"]][0]:edges[span["first_word"] + span["words"] - 1][1]]
+                                 for span in spans)
+            out.append(text)
+        return pd.Series(out, dtype=object)
+
+    spans = pieces.groupBy("doc_id", "round").agg(
+        F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("parts"))
+    return (docs.join(spans, "doc_id").withColumn("text", taken("text", "parts"))
+            .withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns))

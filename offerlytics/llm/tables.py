@@ -9,15 +9,19 @@ from offerlytics.session import work_path
 ROWS_PER_BATCH = 1000
 
 
-def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Table ``name`` of a data folder.
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python in batches of at most :data:`ROWS_PER_BATCH`.
 
-    Rows reach Python in batches of at most :data:`ROWS_PER_BATCH` rows, so that a
-    batch of long texts fits into a worker's memory.
+    A batch of long texts then fits into a worker's memory.
     """
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(setting)) <= ROWS_PER_BATCH:
         spark.conf.set(setting, str(ROWS_PER_BATCH))
+
+
+def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of a data folder."""
+    limit_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
