@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offerlytics.plans import (accounts, event_view, mix, offers, propensity, quality, spend, stored,
                                timeline, uplift)
 from offerlytics.plans.event_view import load_campaign
+from offerlytics.session import work_path
 from offerlytics.sources import schemas
 from offerlytics.streaming import events as streams
 from offerlytics.sources.tables import read_catalog, read_events, read_profiles, table_path
@@ -359,10 +360,9 @@ def validate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the profile rows into the stored current-profile table and return it."""
+    """Upsert the profile rows into a new current-profile table and return it."""
     raw = read_profiles(spark, table_path(data_dir, "customer_profiles"))
-    home = stored.table_home(spark, "profiles", data_dir)
-    return stored.upsert_current_profiles(raw, f"{home}/current")
+    return stored.upsert_current_profiles(raw, work_path(spark, "current_profiles", fresh=True))
 
 
 def build_event_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,10 +388,9 @@ def _event_source(spark: SparkSession, data_dir: str) -> str | tuple[str, str]:
     file-name filter, since a file stream reads folders.
     """
     path = table_path(data_dir, "offer_events")
-    files = spark.read.parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith("/offer_events.parquet"):
-        return data_dir.rstrip("/"), "offer_events.parquet"
-    return path
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stored_as = place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place)
+    return (data_dir.rstrip("/"), "offer_events.parquet") if stored_as.isFile() else path
 
 
 def ingest_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ columns) and :attr:`Campaign.profiles` (one row per account), that reports
 combine as late as possible.  Reports that group by account aggregate events
 first and join the profile afterwards, one row per account on each side, so
 a very busy account never lands in a single join task.  Only reports that
-return event rows join profiles row by row (:meth:`Campaign.view`); that join
-salts the accounts that hold many raw records (:func:`attach_profiles_salted`),
-so a hot account's rows are spread over many tasks.
+return event rows join profiles row by row (:meth:`Campaign.view`); the profiles
+are stored first, so that both sides of that join arrive by a plain shuffle and
+Spark splits the partition of a very busy account over many tasks.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from offerlytics.functions.columns import nan_to_null, normalize_event
 from offerlytics.operators.dedupe import one_per_key
+from offerlytics.session import materialize
 from offerlytics.sources import schemas
 from offerlytics.sources.tables import read_catalog, read_events, read_profiles, table_path
 
@@ -72,44 +73,6 @@ def attach_profiles(df: DataFrame, profiles: DataFrame | None,
     return df.join(profiles.select("account_id", *attributes), "account_id", "left")
 
 
-HOT_ACCOUNT_ROWS = 5_000_000  # raw records from which an account counts as hot
-HOT_ACCOUNT_SALTS = 64  # join tasks that share one hot account's rows
-
-
-def hot_accounts(raw_events: DataFrame, hot_rows: int = HOT_ACCOUNT_ROWS) -> DataFrame:
-    """Accounts with at least ``hot_rows`` raw records (at most ``rows / hot_rows`` of them).
-
-    One partially aggregated count over the ``account_id`` column of the raw
-    log; the bound on its size is what makes it safe to broadcast.
-    """
-    return (raw_events.groupBy("account_id").agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") >= hot_rows).select("account_id"))
-
-
-def attach_profiles_salted(rows: DataFrame, profiles: DataFrame, hot: DataFrame,
-                           attributes: Sequence[str] = tuple(schemas.PROFILE_ATTRIBUTES),
-                           salts: int = HOT_ACCOUNT_SALTS) -> DataFrame:
-    """Row-level profile join in which every hot account is spread over ``salts`` tasks.
-
-    Rows of a hot account get a salt from a hash of their ``event_id``; the
-    hot account's single profile row is repeated once per salt; all other
-    rows and profiles use salt 0.  The join on (account, salt) therefore
-    splits a hot key without touching other keys, in one pass over ``rows``,
-    and gives the same result as :func:`attach_profiles`.
-    """
-    attributes = list(attributes)
-    flag = hot.select("account_id", F.lit(True).alias("_hot"))
-    salted_rows = rows.join(F.broadcast(flag), "account_id", "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("event_id"), F.lit(salts))).otherwise(F.lit(0)))
-    salted_profiles = profiles.select("account_id", *attributes).join(
-        F.broadcast(flag), "account_id", "left").select(
-        "account_id", *attributes,
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<long>"))
-                  .otherwise(F.array(F.lit(0).cast("long")))).alias("_salt"))
-    joined = salted_rows.drop("_hot").join(salted_profiles, ["account_id", "_salt"], "left")
-    return joined.drop("_salt")
-
-
 @dataclass(frozen=True)
 class Campaign:
     """Cleaned inputs of the campaign reports.
@@ -122,7 +85,6 @@ class Campaign:
     events: DataFrame
     profiles: DataFrame | None
     catalog: DataFrame | None
-    hot: DataFrame | None = None
 
     def view(self) -> DataFrame:
         """The full event view, in its declared column order."""
@@ -130,10 +92,9 @@ class Campaign:
 
     def with_event_profile(self, rows: DataFrame,
                            attributes: Sequence[str] = tuple(schemas.PROFILE_ATTRIBUTES)) -> DataFrame:
-        """Profile attributes on event rows (with ``event_id``), splitting hot accounts when known."""
-        if self.profiles is None or self.hot is None:
-            return attach_profiles(rows, self.profiles, attributes)
-        return attach_profiles_salted(rows, self.profiles, self.hot, attributes)
+        """Profile attributes on event rows; Spark splits the rows of a very busy account."""
+        profiles = materialize(self.profiles) if self.profiles is not None else None
+        return attach_profiles(rows, profiles, attributes)
 
     @classmethod
     def from_view(cls, view: DataFrame, catalog: DataFrame | None = None) -> "Campaign":
@@ -144,7 +105,7 @@ class Campaign:
         """
         profiles = view.groupBy("account_id").agg(
             *[F.first(a, ignorenulls=True).alias(a) for a in schemas.PROFILE_ATTRIBUTES])
-        return cls(view.select(*EVENT_COLUMNS), profiles, catalog, hot_accounts(view))
+        return cls(view.select(*EVENT_COLUMNS), profiles, catalog)
 
     def with_profile(self, df: DataFrame,
                      attributes: Sequence[str] = tuple(schemas.PROFILE_ATTRIBUTES)) -> DataFrame:
@@ -152,10 +113,10 @@ class Campaign:
 
 
 def campaign_from_tables(raw_events: DataFrame, raw_profiles: DataFrame | None,
-                         catalog: DataFrame | None, hot_rows: int = HOT_ACCOUNT_ROWS) -> Campaign:
+                         catalog: DataFrame | None) -> Campaign:
     """Build the cleaned campaign inputs from the three raw tables."""
     profiles = current_profiles(raw_profiles) if raw_profiles is not None else None
-    return Campaign(clean_events(raw_events, catalog), profiles, catalog, hot_accounts(raw_events, hot_rows))
+    return Campaign(clean_events(raw_events, catalog), profiles, catalog)
 
 
 def load_campaign(spark: SparkSession, data_dir: str, profiles: bool = True,

@@ -84,15 +84,13 @@ def filter_events(campaign: Campaign, stage: str = "offer_completed",
 
 
 def distinct_users(campaign: Campaign) -> DataFrame:
-    """Exact distinct accounts overall and per non-null gender (one rollup, one pass)."""
+    """Exact distinct accounts overall (0 for an empty log) and per non-null gender."""
     accounts = campaign.events.select("account_id").distinct()
-    with_gender = campaign.with_profile(accounts, ["gender"])
-    rolled = with_gender.rollup("gender").agg(F.count(F.lit(1)).alias("users"),
-                                              F.grouping("gender").alias("_all"))
-    rolled = rolled.where((F.col("_all") == 1) | F.col("gender").isNotNull())
-    scope = F.when(F.col("_all") == 1, F.lit("overall")).otherwise(F.lit("segment"))
-    gender = F.when(F.col("_all") == 0, F.col("gender"))
-    return rolled.select(scope.alias("scope"), gender.alias("gender"), "users")
+    sizes = materialize(campaign.with_profile(accounts, ["gender"]).groupBy("gender")
+                        .agg(F.count(F.lit(1)).alias("users")))
+    overall = sizes.agg(F.coalesce(F.sum("users"), F.lit(0)).alias("users"))
+    return overall.select(F.lit("overall").alias("scope"), F.lit(None).cast("string").alias("gender"), "users").unionByName(
+        sizes.where(F.col("gender").isNotNull()).select(F.lit("segment").alias("scope"), "gender", "users"))
 
 
 def offer_labels(catalog: DataFrame) -> DataFrame:

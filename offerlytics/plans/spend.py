@@ -86,7 +86,7 @@ def _cohort_limits(campaign: Campaign, positive: bool = True) -> DataFrame:
 
 def limit_distribution(campaign: Campaign, drop_nonpositive: bool = True) -> DataFrame:
     """Box-plot statistics of one credit limit per account, per tenure cohort."""
-    return stats.box_with_outliers(_cohort_limits(campaign, drop_nonpositive), "credit_card_limit", [COHORT])
+    return stats.box_stats(_cohort_limits(campaign, drop_nonpositive), "credit_card_limit", [COHORT])
 
 
 def limit_outliers_by_cohort(campaign: Campaign) -> DataFrame:
@@ -102,7 +102,7 @@ def _cohort_spend(campaign: Campaign) -> DataFrame:
 
 def spend_box_by_cohort(campaign: Campaign) -> DataFrame:
     """Box-plot statistics of spend per positive-limit account, per tenure cohort."""
-    return stats.box_with_outliers(_cohort_spend(campaign), "amount", [COHORT])
+    return stats.box_stats(_cohort_spend(campaign), "amount", [COHORT])
 
 
 def spend_outliers_by_cohort(campaign: Campaign) -> DataFrame:

@@ -52,7 +52,7 @@ def profit_timeline(campaign: Campaign, base: DataFrame | None = None) -> DataFr
     The denominator is a one-row aggregate attached with a cross join: its
     size is one row by construction.
     """
-    base = account_time_profit(campaign) if base is None else base
+    base = materialize(account_time_profit(campaign)) if base is None else base
     sums = base.groupBy(TIME).agg(_sum0("profit").alias("profit"))
     out = sums.crossJoin(F.broadcast(_all_users(base)))
     return out.select(TIME, "profit", "users", safe_ratio("profit", "users").alias("profit_per_user"))

@@ -44,19 +44,12 @@ def check_columns(stored: T.StructType, declared: T.StructType, table: str) -> N
             )
 
 
-# (application id, path, declared schema) triples whose stored schema was already checked
-_CHECKED: set[tuple[str, str, str]] = set()
-
-
 def read_table(spark: SparkSession, path: str, schema: T.StructType, name: str) -> DataFrame:
     """Lazily scan a Parquet table with a declared schema after checking its footer.
 
-    The footer is checked once per path and declared schema in a session.
+    The footer is checked at every read, since a table may have been replaced.
     """
-    key = (spark.sparkContext.applicationId, path, schema.json())
-    if key not in _CHECKED:
-        check_columns(spark.read.parquet(path).schema, schema, name)
-        _CHECKED.add(key)
+    check_columns(spark.read.parquet(path).schema, schema, name)
     return spark.read.schema(schema).parquet(path)
 
 

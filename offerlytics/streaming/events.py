@@ -24,9 +24,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from offerlytics.functions.columns import event_profit, normalize_event, safe_ratio
-from offerlytics.operators.upsert import read_if_exists, touched_partitions
+from offerlytics.operators.upsert import read_if_exists, spread_by, touched_partitions
 from offerlytics.plans.event_view import first_arrivals
 from offerlytics.sources import schemas
 
@@ -34,27 +35,27 @@ BLOCK_SIZE = 1_000_000  # event ids per stored block
 ACCOUNT_BUCKETS = 64  # hash buckets of the stored account ids
 EVENT_COLUMNS = [f.name for f in schemas.EVENTS.fields]
 
+# stored results of micro-batches
+ACCOUNTS = T.StructType().add("account_id", "string").add("batch_id", "long")
+PROFITS = T.StructType().add("time_since_test_start", "double").add("profit", "double").add("batch_id", "long")
+TIMELINE = (T.StructType().add("time_since_test_start", "double").add("profit", "double").add("users", "long")
+            .add("profit_per_user", "double").add("batch_id", "long"))
+COUNTS = T.StructType().add("offer_label", "string").add("event", "string").add("rows", "long")
 
-MAX_FILES_PER_TRIGGER = 1000  # bounds the size of one micro-batch when a backlog is read
 
-
-def event_stream(spark: SparkSession, source: str | tuple[str, str],
-                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+def event_stream(spark: SparkSession, source: str | tuple[str, str]) -> DataFrame:
     """Event records landing in a folder, as a stream with the declared schema.
 
     ``source`` is a landing folder, or a pair (folder, file-name glob) to
-    stream only the matching files of a shared folder.  A backlog is read in
-    micro-batches of at most ``max_files_per_trigger`` files.
+    stream only the matching files of a shared folder.  All files that have
+    landed form one micro-batch, so the earliest record of an event is found
+    whatever order its files are listed in.
     """
     reader = spark.readStream.schema(schemas.EVENTS)
     if isinstance(source, tuple):
         folder, glob = source
-        reader = reader.option("pathGlobFilter", glob)
-    else:
-        folder = source
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+        return reader.option("pathGlobFilter", glob).parquet(folder)
+    return reader.parquet(source)
 
 
 def run_available(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]) -> None:
@@ -65,7 +66,7 @@ def run_available(stream: DataFrame, checkpoint: str, handler: Callable[[DataFra
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (spread_by(df, partition_cols[0]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
@@ -106,6 +107,12 @@ def _write_batch_result(df: DataFrame, batch_id: int, path: str) -> None:
     _overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path, "batch_id")
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The stored table at ``path``; without rows when nothing has been stored yet."""
+    found = read_if_exists(spark, path, schema)
+    return found if found is not None else spark.createDataFrame([], schema)
+
+
 # --- the four streaming jobs ------------------------------------------------------------
 
 def ingest(spark: SparkSession, source: str | tuple[str, str], target: str, checkpoint: str) -> DataFrame:
@@ -125,17 +132,18 @@ def dedupe(spark: SparkSession, source: str | tuple[str, str], home: str) -> Dat
     table = f"{home}/events"
     run_available(event_stream(spark, source), f"{home}/checkpoint",
                   lambda df, bid: store_new_events(df, bid, table))
-    return spark.read.parquet(table).select(*EVENT_COLUMNS)
+    return read_or_empty(spark, table, schemas.EVENTS)
 
 
 def profit_timeline(spark: SparkSession, source: str | tuple[str, str], home: str) -> DataFrame:
     """Keep profit per time and the distinct-account count up to date as events land.
 
     Each micro-batch adds the profit of its new events per exact time and the
-    accounts it sees for the first time; the result sums the per-batch
-    contributions, a table of at most (times x micro-batches) rows.
+    accounts it sees for the first time, then stores the whole result, so
+    readers have a current table after every micro-batch.  The contributions
+    are a table of at most (times x micro-batches) rows.
     """
-    events, accounts, sums = f"{home}/events", f"{home}/accounts", f"{home}/profit"
+    events, accounts, sums, result = (f"{home}/{name}" for name in ("events", "accounts", "profit", "timeline"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = store_new_events(batch, batch_id, events)
@@ -144,13 +152,17 @@ def profit_timeline(spark: SparkSession, source: str | tuple[str, str], home: st
             .alias("profit"))
         _write_batch_result(contrib, batch_id, sums)
         store_new_accounts(new, batch_id, accounts)
+        users = read_or_empty(spark, accounts, ACCOUNTS).agg(F.count(F.lit(1)).alias("users"))
+        per_time = (read_or_empty(spark, sums, PROFITS).groupBy("time_since_test_start")
+                    .agg(F.sum("profit").alias("profit")))
+        now = per_time.crossJoin(F.broadcast(users)).select(
+            "time_since_test_start", "profit", "users", safe_ratio("profit", "users").alias("profit_per_user"))
+        _write_batch_result(now, batch_id, result)
 
     run_available(event_stream(spark, source), f"{home}/checkpoint", handle)
-    users = spark.read.parquet(accounts).agg(F.count(F.lit(1)).alias("users"))
-    per_time = spark.read.parquet(sums).groupBy("time_since_test_start").agg(F.sum("profit").alias("profit"))
-    out = per_time.crossJoin(F.broadcast(users))
-    return out.select("time_since_test_start", "profit", "users",
-                      safe_ratio("profit", "users").alias("profit_per_user"))
+    results = read_or_empty(spark, result, TIMELINE)
+    last = results.agg(F.max("batch_id").alias("batch_id"))
+    return results.join(F.broadcast(last), "batch_id").drop("batch_id")
 
 
 def stage_counts(spark: SparkSession, source: str | tuple[str, str], catalog: DataFrame, home: str) -> DataFrame:
@@ -167,4 +179,4 @@ def stage_counts(spark: SparkSession, source: str | tuple[str, str], catalog: Da
         _write_batch_result(contrib, batch_id, counts)
 
     run_available(event_stream(spark, source), f"{home}/checkpoint", handle)
-    return spark.read.parquet(counts).groupBy("offer_label", "event").agg(F.sum("rows").alias("rows"))
+    return read_or_empty(spark, counts, COUNTS).groupBy("offer_label", "event").agg(F.sum("rows").alias("rows"))

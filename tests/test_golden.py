@@ -128,15 +128,26 @@ def test_view_keeps_one_row_per_event(camp):
     assert view.select("event_id").distinct().count() == 16
 
 
-def test_salting_hot_accounts_keeps_the_view(spark):
+def test_view_join_splits_a_busy_account(spark):
+    """With broadcasts off, Spark's skew handling spreads the busy account's rows."""
     from offerlytics.plans.event_view import campaign_from_tables
-    from tests.helpers import rows as collected
-
-    args = (fixture_data.raw_events(spark, copies=(3, 12)), fixture_data.raw_profiles(spark),
-            fixture_data.catalog(spark))
-    plain = campaign_from_tables(*args, hot_rows=10**9).view()  # no account is hot
-    salted = campaign_from_tables(*args, hot_rows=3)  # A, B and C are hot
-    assert salted.hot.count() == 3
-    assert collected(salted.view()) == collected(plain)
-    plan = salted.view()._jdf.queryExecution().executedPlan().toString()
-    assert "_salt" in plan
+
+    columns = [f.name for f in fixture_data.raw_events(spark).schema]
+    one = fixture_data.raw_events(spark).where("event = 'transaction'").limit(1)
+    busy = spark.range(100, 60_100).withColumnRenamed("id", "event_id").crossJoin(one.drop("event_id"))
+    raw = fixture_data.raw_events(spark).unionByName(busy.select(columns))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        view = campaign_from_tables(raw, fixture_data.raw_profiles(spark), fixture_data.catalog(spark)).view()
+        assert len(view.collect()) == raw.select("event_id").distinct().count()
+        assert "skew=true" in view._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

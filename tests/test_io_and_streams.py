@@ -36,7 +36,7 @@ def test_catalog_json_one_line_and_pretty_printed_load_the_same(spark, scratch):
     one = rows(read_catalog(spark, f"{scratch}/one.json"))
     pretty = rows(read_catalog(spark, f"{scratch}/pretty.json"))
     assert one == pretty and len(one) == 2
-    assert read_catalog(spark, f"{scratch}/one.json").schema == schemas.CATALOG or True
+    assert read_catalog(spark, f"{scratch}/one.json").columns == schemas.CATALOG.fieldNames()
 
 
 def test_write_table_replaces_earlier_content(spark, scratch):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from offerlytics.functions.columns import percent_share, student_t_p_value
 from offerlytics.operators.intervals import interval_sums
 from offerlytics.operators.ranks import average_rank, exact_quantiles
-from offerlytics.operators.stats import box_with_outliers, fit_band, linear_fit, outliers, pearson
+from offerlytics.operators.stats import box_stats, fit_band, linear_fit, outliers, pearson
 from tests.helpers import close
 
 SLOW = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
@@ -50,7 +50,7 @@ def test_exact_quantiles_match_numpy(spark, values):
 def test_box_stats_examples(spark):
     df = spark.createDataFrame([("a", float(v)) for v in [1, 2, 3, 4, 100]] +
                                [("b", float(v)) for v in [0, 100, 100, 100]], "g string, v double")
-    got = {r["g"]: r for r in box_with_outliers(df, "v", ["g"]).collect()}
+    got = {r["g"]: r for r in box_stats(df, "v", ["g"]).collect()}
     a = got["a"]
     assert (a["q1"], a["median"], a["q3"], a["whisker_low"], a["whisker_high"], a["outliers"]) == (2, 3, 4, 1, 4, 1)
     b = got["b"]
