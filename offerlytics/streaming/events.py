@@ -132,7 +132,7 @@ def dedupe(spark: SparkSession, source: str | tuple[str, str], home: str) -> Dat
     table = f"{home}/events"
     run_available(event_stream(spark, source), f"{home}/checkpoint",
                   lambda df, bid: store_new_events(df, bid, table))
-    return read_or_empty(spark, table, schemas.EVENTS)
+    return read_or_empty(spark, table, schemas.EVENTS).select(*EVENT_COLUMNS)
 
 
 def profit_timeline(spark: SparkSession, source: str | tuple[str, str], home: str) -> DataFrame:
