@@ -94,8 +94,6 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, epochs: int = 10, rate: float
     for _ in range(epochs):
         for k in rng.permutation(len(rows)):
             found = rows[k]
-            if not len(found):
-                continue
             vectors = model.factors[found]
             total = vectors.sum(0)
             margin = (model.offset + model.weights[found].sum()
