@@ -5,7 +5,7 @@ transactions), versioned customer profiles and an offer catalog into the
 tables behind a campaign study: audience mix per offer, offer frequency,
 per-customer spend, reward, efficiency and profit, correlations and least
 squares fits by cohort, box-plot summaries, and profit per customer over
-time.  Every analysis is a lazy ``DataFrame -> DataFrame`` transformation, so
+time.  Every analysis is a ``DataFrame -> DataFrame`` transformation, so
 nothing has to fit on the Spark driver.
 
 Layout:
