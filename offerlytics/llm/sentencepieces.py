@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
-CACHED_UNITS = 1_000_000
+CACHED_UNITS = 300_000
 ENCODED = "struct<ids: array<int>, offsets: array<int>, decoded: string>"
 
 
