@@ -7,9 +7,10 @@ to each other.  Neighbours that share at least the shallowest level are candidat
 where many documents share it, only those with the longest common prefixes are, so
 the depth adapts to each region.  Candidates are confirmed on their full sets.
 
-Crowded regions get a second look: every document there is also compared with the
-region's best-linked documents, unless both are connected already.  So groups of many
-near copies cost a fixed number of comparisons per document.
+That is done in three turns, and pairs that are connected already are not compared
+again, so groups of many near copies cost few comparisons per document.  First come
+direct neighbours; then, in crowded regions, every document and the region's
+best-linked ones; last, neighbours further away.
 """
 
 from __future__ import annotations
@@ -54,20 +55,26 @@ def describe(docs: DataFrame, width: int) -> DataFrame:
         rows, "doc_id long, n_shingles long, low long, high long, signature binary"), "signatures")
 
 
-def neighbours(rows: pd.DataFrame, alike: int) -> pd.DataFrame:
-    """Pairs of near rows, sorted by ``key``, that share the first level and ``alike`` signature values."""
+def neighbours(rows: pd.DataFrame, alike: int, reach: int) -> pd.DataFrame:
+    """Pairs of unconnected rows, at most ``reach`` rows apart in the order of ``key``.
+
+    They share the first level and at least ``alike`` signature values.
+    """
     values = np.frombuffer(b"".join(key[1:] for key in rows["key"]), ">u4").reshape(len(rows), VALUES)
-    tree, ids, pairs = np.array([key[0] for key in rows["key"]]), rows["doc_id"].to_numpy(), []
-    for step in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
-        same = values[step:] == values[:-step]
-        near = same[:, :DEPTH].all(1) & (tree[step:] == tree[:-step]) & (same.sum(1) >= alike)
-        pairs.append(np.stack((ids[:-step][near], ids[step:][near]), 1))
+    tree, pairs = np.array([key[0] for key in rows["key"]]), []
+    ids, group = rows["doc_id"].to_numpy(np.int64), rows["component"].to_numpy(np.int64)
+    for step in range(1, min(reach, len(rows) - 1) + 1):
+        near = (tree[step:] == tree[:-step]) & (group[step:] != group[:-step])
+        at = np.flatnonzero(near)
+        same = values[at + step] == values[at]
+        at = at[same[:, :DEPTH].all(1) & (same.sum(1) >= alike)]
+        pairs.append(np.stack((ids[at], ids[at + step]), 1))
     pairs = np.concatenate([*pairs, np.zeros((0, 2), np.int64)])
     return pd.DataFrame({"one": pairs.min(1), "other": pairs.max(1)}).drop_duplicates()
 
 
-def candidates(keys: DataFrame, alike: int) -> DataFrame:
-    """Neighbouring documents ``one``, ``other`` in all trees, from rows of ``key`` and ``doc_id``.
+def candidates(keys: DataFrame, alike: int, reach: int) -> DataFrame:
+    """Neighbours ``one``, ``other`` in all trees, from rows of ``key``, ``doc_id`` and ``component``.
 
     Spark sorts the keys over all tasks; the rows at the ends of the tasks' ranges are
     compared once more, region by region, so no neighbours are lost between tasks.
@@ -77,23 +84,55 @@ def candidates(keys: DataFrame, alike: int) -> DataFrame:
         for batch in batches:
             if len(batch):
                 if last is None:
-                    yield batch[:NEIGHBOURS].assign(one=None, other=None)
+                    yield batch[:reach].assign(one=None, other=None)
                 rows = pd.concat([last, batch]) if last is not None else batch
-                yield neighbours(rows, alike).assign(key=None, doc_id=None)
-                last = rows[-NEIGHBOURS:]
+                yield neighbours(rows, alike, reach).assign(key=None, doc_id=None, component=None)
+                last = rows[-reach:]
         if last is not None:
             yield last.assign(one=None, other=None)
 
     found = stored(keys.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
-                   .mapInPandas(in_range, "key binary, doc_id long, one long, other long"), "neighbours")
-    ends = found.where("one is null").select("key", "doc_id").distinct()
+                   .mapInPandas(in_range, "key binary, doc_id long, component long, one long, other long"), "neighbours")
+    ends = found.where("one is null").select("key", "doc_id", "component").distinct()
     between = ends.groupBy(F.substring("key", 1, 1 + 4 * DEPTH)).applyInPandas(
-        lambda rows: neighbours(rows.sort_values(["key", "doc_id"]), alike), "one long, other long")
-    return found.where("one is not null").select("one", "other").unionByName(between).where("one != other").distinct()
+        lambda rows: neighbours(rows.sort_values(["key", "doc_id"]), alike, reach), "one long, other long")
+    return found.where("one is not null").select("one", "other").unionByName(between).distinct()
+
+
+def with_component(docs: DataFrame, links: DataFrame) -> DataFrame:
+    """Adds to rows with a ``doc_id`` the smallest one that ``links`` connect it with."""
+    belongs = components(links).withColumnRenamed("node", "doc_id")
+    return docs.join(belongs, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+
+def towards_centres(crowded: DataFrame, links: DataFrame, signatures: DataFrame, alike: int) -> DataFrame:
+    """Pairs of each region's documents and its :data:`CENTRES` best-linked ones, if not connected yet.
+
+    Like neighbours, they share at least ``alike`` signature values.
+    """
+    @F.pandas_udf("boolean")
+    def near(left: pd.Series, right: pd.Series) -> pd.Series:
+        one, other = (np.frombuffer(b"".join(side), ">u4").reshape(-1, VALUES) for side in (left, right))
+        return pd.Series((one == other).sum(1) >= alike)
+
+    degrees = links.select(F.explode(F.array("one", "other")).alias("doc_id")).groupBy("doc_id").count()
+    known = with_component(crowded.join(degrees, "doc_id", "left"), links).select(
+        "bucket", "doc_id", "component", F.coalesce("count", F.lit(0)).alias("links"))
+    known = stored(known, "crowded_regions")
+    best = Window.partitionBy("bucket").orderBy(F.desc("links"), "doc_id")
+    centres = stored(known.withColumn("place", F.row_number().over(best)).where(F.col("place") <= CENTRES)
+                     .select("bucket", F.struct("doc_id", "component").alias("centre")), "centres")
+    pairs = (known.join(centres, "bucket").where(F.col("component") != F.col("centre.component"))
+             .select(F.least("doc_id", "centre.doc_id").alias("one"), F.greatest("doc_id", "centre.doc_id").alias("other"))
+             .distinct())
+    left, right = (signatures.select(F.col("doc_id").alias(side), F.col("signature").alias(f"{side}_signature"))
+                   for side in ("one", "other"))
+    return (pairs.join(left, "one").join(right, "other").where(near("one_signature", "other_signature"))
+            .select("one", "other"))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, least: int) -> DataFrame:
-    """The pairs whose full sets share at least ``least`` percent of their union."""
+    """Those of the stored ``pairs`` whose full sets share at least ``least`` percent of their union."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"id": batch["doc_id"], "shingles": [
@@ -108,7 +147,6 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, least: int) -> Data
             out.append(100 * both >= least * (len(a) + len(b) - both))
         return pd.Series(out, dtype=bool)
 
-    pairs = stored(pairs, "candidates")
     met = pairs.select(F.explode(F.array("one", "other")).alias("doc_id")).distinct()
     known = stored(docs.select("doc_id", "text").join(met, "doc_id").mapInPandas(sets, "id long, shingles binary"), "sets")
     both = (pairs.join(known.select(F.col("id").alias("one"), F.col("shingles").alias("left")), "one")
@@ -135,24 +173,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: int = 80) -> DataFra
     shared = stored(placed.join(crowds, "bucket"), "shared_regions")
     rotated = F.concat(F.unhex(F.lpad(F.hex("tree"), 2, "0")), F.substring("signature", start, F.lit(4 * VALUES)),
                        F.substring("signature", F.lit(1), start - 1))
-    keys = shared.join(kinds.select("doc_id", "signature"), "doc_id").select(rotated.alias("key"), "doc_id")
     share = least / 100
     alike = int(VALUES * (share - 4.5 * np.sqrt(share * (1 - share) / VALUES)))
-    links = confirmed(candidates(keys, alike), docs, width, least)
 
+    def near(rows: DataFrame, reach: int) -> DataFrame:
+        keys = shared.join(rows, "doc_id").select(rotated.alias("key"), "doc_id", "component")
+        return candidates(keys, alike, reach)
+
+    signatures = kinds.select("doc_id", "signature")
+    tried = stored(near(signatures.withColumn("component", F.col("doc_id")), 1), "candidates")
+    links = confirmed(tried, docs, width, least)
     crowded = shared.where(F.col("size") > NEIGHBOURS + 1).select("bucket", "doc_id")
-    belongs = components(links).withColumnRenamed("node", "doc_id")
-    degrees = links.select(F.explode(F.array("one", "other")).alias("doc_id")).groupBy("doc_id").count()
-    known = crowded.join(degrees, "doc_id", "left").join(belongs, "doc_id", "left").select(
-        "bucket", "doc_id", F.coalesce("count", F.lit(0)).alias("links"), F.coalesce("component", "doc_id").alias("own"))
-    known = stored(known, "crowded_regions")
-    best = Window.partitionBy("bucket").orderBy(F.desc("links"), "doc_id")
-    centres = (known.withColumn("place", F.row_number().over(best)).where(F.col("place") <= CENTRES)
-               .select("bucket", F.struct("doc_id", "own").alias("centre")))
-    second = (known.join(centres, "bucket").where(F.col("own") != F.col("centre.own"))
-              .select(F.least("doc_id", "centre.doc_id").alias("one"), F.greatest("doc_id", "centre.doc_id").alias("other"))
-              .distinct())
-    links = links.unionByName(confirmed(second, docs, width, least))
+    central = stored(towards_centres(crowded, links, signatures, alike).join(tried, ["one", "other"], "left_anti"),
+                     "candidates")
+    links, tried = links.unionByName(confirmed(central, docs, width, least)), tried.unionByName(central)
+    further = near(with_component(signatures, links), NEIGHBOURS).join(tried, ["one", "other"], "left_anti")
+    links = links.unionByName(confirmed(stored(further, "candidates"), docs, width, least))
 
     belongs = components(links).withColumnRenamed("node", "first_id")
     named = (kinds.select("n_shingles", "low", "high", F.col("doc_id").alias("first_id")).join(belongs, "first_id", "left")
