@@ -7,10 +7,10 @@ to each other.  Neighbours that share at least the shallowest level are candidat
 where many documents share it, only those with the longest common prefixes are, so
 the depth adapts to each region.  Candidates are confirmed on their full sets.
 
-That is done in three turns, and pairs that are connected already are not compared
+That is done in two turns, and documents that the first one connects are not compared
 again, so groups of many near copies cost few comparisons per document.  First come
-direct neighbours; then, in crowded regions, every document and the region's
-best-linked ones; last, neighbours further away.
+direct neighbours; then neighbours further away and, in crowded regions, every
+document and the region's best-linked ones.
 """
 
 from __future__ import annotations
@@ -99,13 +99,13 @@ def candidates(keys: DataFrame, alike: int, reach: int) -> DataFrame:
     return found.where("one is not null").select("one", "other").unionByName(between).distinct()
 
 
-def with_component(docs: DataFrame, links: DataFrame) -> DataFrame:
-    """Adds to rows with a ``doc_id`` the smallest one that ``links`` connect it with."""
-    belongs = components(links).withColumnRenamed("node", "doc_id")
-    return docs.join(belongs, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+def with_component(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Adds the ``component`` of each ``doc_id``; a document without links is its own."""
+    return (docs.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .withColumn("component", F.coalesce("component", "doc_id")))
 
 
-def towards_centres(crowded: DataFrame, links: DataFrame, signatures: DataFrame, alike: int) -> DataFrame:
+def towards_centres(crowded: DataFrame, links: DataFrame, groups: DataFrame, signatures: DataFrame, alike: int) -> DataFrame:
     """Pairs of each region's documents and its :data:`CENTRES` best-linked ones, if not connected yet.
 
     Like neighbours, they share at least ``alike`` signature values.
@@ -116,7 +116,7 @@ def towards_centres(crowded: DataFrame, links: DataFrame, signatures: DataFrame,
         return pd.Series((one == other).sum(1) >= alike)
 
     degrees = links.select(F.explode(F.array("one", "other")).alias("doc_id")).groupBy("doc_id").count()
-    known = with_component(crowded.join(degrees, "doc_id", "left"), links).select(
+    known = with_component(crowded.join(degrees, "doc_id", "left"), groups).select(
         "bucket", "doc_id", "component", F.coalesce("count", F.lit(0)).alias("links"))
     known = stored(known, "crowded_regions")
     best = Window.partitionBy("bucket").orderBy(F.desc("links"), "doc_id")
@@ -183,14 +183,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: int = 80) -> DataFra
     signatures = kinds.select("doc_id", "signature")
     tried = stored(near(signatures.withColumn("component", F.col("doc_id")), 1), "candidates")
     links = confirmed(tried, docs, width, least)
+    groups = components(links)
     crowded = shared.where(F.col("size") > NEIGHBOURS + 1).select("bucket", "doc_id")
-    central = stored(towards_centres(crowded, links, signatures, alike).join(tried, ["one", "other"], "left_anti"),
-                     "candidates")
-    links, tried = links.unionByName(confirmed(central, docs, width, least)), tried.unionByName(central)
-    further = near(with_component(signatures, links), NEIGHBOURS).join(tried, ["one", "other"], "left_anti")
-    links = links.unionByName(confirmed(stored(further, "candidates"), docs, width, least))
+    further = near(with_component(signatures, groups), NEIGHBOURS).unionByName(
+        towards_centres(crowded, links, groups, signatures, alike)).distinct().join(tried, ["one", "other"], "left_anti")
+    links = confirmed(stored(further, "candidates"), docs, width, least)
+    # Former groups stand for the links that made them.
+    groups = components(links.unionByName(groups.select(F.col("node").alias("one"), F.col("component").alias("other"))))
 
-    belongs = components(links).withColumnRenamed("node", "first_id")
+    belongs = groups.withColumnRenamed("node", "first_id")
     named = (kinds.select("n_shingles", "low", "high", F.col("doc_id").alias("first_id")).join(belongs, "first_id", "left")
              .select("n_shingles", "low", "high", F.coalesce("component", "first_id").alias("component")))
     component = F.coalesce("component", "doc_id")
