@@ -11,6 +11,10 @@ That is done in two turns, and documents that the first one connects are not com
 again, so groups of many near copies cost few comparisons per document.  First come
 direct neighbours; then neighbours further away and, in crowded regions, every
 document and the region's best-linked ones.
+
+A crowded region that still holds several components afterwards is joined exactly: two
+sets as similar as asked share one of their rarest shingles, so every two documents of
+different components that do so are compared.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ TREES, DEPTH = 16, 4
 VALUES = TREES * DEPTH
 NEIGHBOURS = 8
 CENTRES = 4
+COUNTERS = 1 << 17
+ROWS_PER_PART = 500
 _SEEDS = mix(np.arange(1, VALUES + 1, dtype=np.uint64))
 
 
@@ -154,6 +160,82 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, least: int) -> Data
     return stored(both.where(alike("left", "right")).select("one", "other"), "confirmed")
 
 
+def joined(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The components once ``links`` are added; former ``groups`` stand for the links that made them."""
+    return components(links.unionByName(groups.select(F.col("node").alias("one"), F.col("component").alias("other"))))
+
+
+def undecided(crowded: DataFrame, groups: DataFrame) -> DataFrame:
+    """``doc_id`` and ``component`` of all documents in crowded regions that hold several components."""
+    known = with_component(crowded, groups)
+    several = (known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low != high").select("bucket"))
+    return stored(known.join(several, "bucket").select("doc_id", "component").distinct(), "undecided")
+
+
+def rarest_shingles(docs: DataFrame, width: int, least: int) -> DataFrame:
+    """``doc_id``, ``component``, ``size`` of the set, and its rarest shingles with their ``place`` from 0 on.
+
+    There are as many as it takes for two sets that share ``least`` percent of their union to
+    have one in common.  That holds for any order of the shingles that all documents use, so
+    hashed counters are enough to put frequent ones last.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for found in shingle_sets(batch["text"], width):
+                np.add.at(counts, found & np.uint64(COUNTERS - 1), 1)
+        counter = np.flatnonzero(counts)
+        yield pd.DataFrame({"counter": counter, "rows": counts[counter]})
+
+    seen = (docs.select("text").mapInPandas(count, "counter int, rows long")
+            .groupBy("counter").agg(F.sum("rows").alias("rows")).toPandas())
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[seen["counter"].to_numpy(np.int64)] = seen["rows"]
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, component, found in zip(batch["doc_id"], batch["component"], shingle_sets(batch["text"], width)):
+                order = np.lexsort((found, counts[found & np.uint64(COUNTERS - 1)]))
+                first = found[order[:len(found) - -(-least * len(found) // 100) + 1]]
+                yield pd.DataFrame({"doc_id": doc_id, "component": component, "size": len(found),
+                                    "shingle": first.view(np.int64), "place": np.arange(len(first))})
+
+    return stored(docs.select("doc_id", "component", "text").mapInPandas(
+        rarest, "doc_id long, component long, size int, shingle long, place int"), "rarest_shingles")
+
+
+def across_components(rarest: DataFrame, least: int) -> DataFrame:
+    """Pairs ``one``, ``other`` of different components with a common row in :func:`rarest_shingles`.
+
+    Pairs whose sets differ too much before that shingle, or in size, are left out: they cannot
+    share ``least`` percent.  One of each pair is outside the shingle's largest component, so
+    only those rows meet all others.  The rows of a frequent shingle are dealt out in parts.
+    """
+    holders = (rarest.groupBy("shingle", "component").agg(F.count("*").alias("rows")).groupBy("shingle")
+               .agg(F.sum("rows").alias("all"), F.max(F.struct("rows", "component")).alias("largest"),
+                    F.count("*").alias("components"))
+               .where("components > 1")
+               .select("shingle", F.col("largest.component").alias("largest"),
+                       F.ceil(F.col("all") / ROWS_PER_PART).cast("int").alias("parts"),
+                       F.ceil((F.col("all") - F.col("largest.rows")) / ROWS_PER_PART).cast("int").alias("outer_parts")))
+    met = stored(rarest.join(holders, "shingle"), "common_shingles")
+
+    def dealt(rows: DataFrame, side: str, own: str, others: str) -> DataFrame:
+        part, each = F.pmod(F.xxhash64("doc_id"), own), F.explode(F.sequence(F.lit(0), F.col(others) - 1))
+        rows = rows.withColumn(own, part.cast("int")).withColumn(others, each)
+        return rows.select("shingle", "parts", "outer_parts",
+                           F.struct("doc_id", "component", "size", "place", "largest").alias(side))
+
+    both = dealt(met, "a", "parts", "outer_parts").join(
+        dealt(met.where("component != largest"), "b", "outer_parts", "parts"), ["shingle", "parts", "outer_parts"])
+    common = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    once = (F.col("a.component") == F.col("a.largest")) | (F.col("a.doc_id") < F.col("b.doc_id"))
+    return (both.where((F.col("a.component") != F.col("b.component")) & once
+                       & ((100 + least) * common >= least * (F.col("a.size") + F.col("b.size"))))
+            .select(F.least("a.doc_id", "b.doc_id").alias("one"), F.greatest("a.doc_id", "b.doc_id").alias("other")))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, least: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every document.
 
@@ -188,8 +270,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: int = 80) -> DataFra
     further = near(with_component(signatures, groups), NEIGHBOURS).unionByName(
         towards_centres(crowded, links, groups, signatures, alike)).distinct().join(tried, ["one", "other"], "left_anti")
     links = confirmed(stored(further, "candidates"), docs, width, least)
-    # Former groups stand for the links that made them.
-    groups = components(links.unionByName(groups.select(F.col("node").alias("one"), F.col("component").alias("other"))))
+    groups = joined(links, groups)
+    rarest = rarest_shingles(docs.select("doc_id", "text").join(undecided(crowded, groups), "doc_id"), width, least)
+    across = stored(across_components(rarest, least).distinct(), "candidates")
+    groups = joined(confirmed(across, docs, width, least), groups)
 
     belongs = groups.withColumnRenamed("node", "first_id")
     named = (kinds.select("n_shingles", "low", "high", F.col("doc_id").alias("first_id")).join(belongs, "first_id", "left")

@@ -106,11 +106,12 @@ def test_fingerprints_tell_and_locate_edits():
     assert fingerprints.likeness(fingerprints.fingerprint(""), old) < 0.01
 
 
-def test_near_duplicates_equal_brute_force(docs, texts):
-    def shingles(text, width):
-        found = text.translate({c: c + 32 for c in range(65, 91)}).encode().split()
-        return {tuple(found[k:k + width]) for k in range(max(1, len(found) - width + 1))} if found else set()
+def shingles(text: str, width: int) -> set:
+    found = text.translate({c: c + 32 for c in range(65, 91)}).encode().split()
+    return {tuple(found[k:k + width]) for k in range(max(1, len(found) - width + 1))} if found else set()
+
 
+def test_near_duplicates_equal_brute_force(docs, texts):
     sets = {k: shingles(text, 3) for k, text in texts.items()}
     group = {k: k for k in texts}
     for _ in texts:
@@ -123,6 +124,27 @@ def test_near_duplicates_equal_brute_force(docs, texts):
         k: (len(sets[k]), group[k], group[k] == k) for k in texts}
 
 
+def test_near_duplicates_are_complete_among_many_similar_documents(spark):
+    """Variants of one form are alike, but only the two copies of each variant are near duplicates."""
+    draw, form, rows = random.Random(6), words(6, 150).split(), []
+    for variant in range(400):
+        text = list(form)
+        for copy in range(2):
+            for place in draw.sample(range(150), 4 - copy):
+                text[place] = f"v{variant}c{copy}p{place}"
+            rows.append((2 * variant + copy, " ".join(text)))
+    sets = [shingles(text, 3) for _, text in rows]
+    group = list(range(len(rows)))
+    for _ in range(2):
+        for a, one in enumerate(sets):
+            for b in range(a):
+                both = len(one & sets[b])
+                if 100 * both >= 85 * (len(one) + len(sets[b]) - both):
+                    group[a] = group[b] = min(group[a], group[b])
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(group))
+
+
 def test_repeated_passages_equal_brute_force(docs, texts):
     length, raw = 60, {k: text.encode() for k, text in texts.items()}
     seen = Counter(text[k:k + length] for text in raw.values() for k in range(len(text) - length + 1))
