@@ -24,11 +24,17 @@ PASSAGE_BYTES = 200  # about 50 short words
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the documents in which a language is recognised; null, empty and letterless texts go."""
+    """Keeps the documents in which a language is recognised; null, empty and letterless texts go.
+
+    If no document names its language, none can be learned, and every text with a letter stays.
+    """
     limit_batches(spark)
     model = language_id.train(docs)
-    known = docs.withColumn("recognised", language_id.language_of(F.col("text"), model).lang)
-    return known.where(F.col("recognised") != language_id.UNDETERMINED).select(docs.columns)
+    if model.members:
+        known = language_id.language_of(F.col("text"), model).lang != language_id.UNDETERMINED
+    else:
+        known = F.col("text").rlike(r"\p{L}")
+    return docs.withColumn("recognised", known).where("recognised").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
