@@ -6,7 +6,10 @@ the result is encoded as token ids.
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame.  It is written as
 Parquet and read again before the next stage works on all that is left; every stage but
-the last returns the columns of ``docs``.
+the last returns the columns of ``docs`` (and the row's number, see below).
+
+Ids may be missing or repeated.  The first stage therefore adds a unique number for every
+row, :data:`ROW`, by which later stages tell rows apart.
 """
 
 from __future__ import annotations
@@ -21,6 +24,23 @@ from offerlytics.llm import language_id, mixing, near_duplicates, sentencepieces
 from offerlytics.llm.tables import limit_batches, read_corpus, stored
 
 PASSAGE_BYTES = 200  # about 50 short words
+ROW, OWN_ID = "pipeline_row", "pipeline_own_id"
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row's number as ``doc_id`` and the document's id as :data:`OWN_ID`.
+
+    Rows without numbers get some first, in a stored copy, since they change with the way
+    Spark splits a table.
+    """
+    if ROW not in docs.columns:
+        docs = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered_rows")
+    return docs.withColumnRenamed("doc_id", OWN_ID).withColumnRenamed(ROW, "doc_id")
+
+
+def by_id(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` of a table from :func:`by_row` under their former names."""
+    return rows.withColumnRenamed("doc_id", ROW).withColumnRenamed(OWN_ID, "doc_id").select(columns)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,14 +54,19 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
         known = language_id.language_of(F.col("text"), model).lang != language_id.UNDETERMINED
     else:
         known = F.col("text").rlike(r"\p{L}")
-    return docs.withColumn("recognised", known).where("recognised").select(docs.columns)
+    kept = docs.withColumn("recognised", known).where("recognised").select(docs.columns)
+    return kept.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group that shares 80 % of its five-word shingles."""
+    """Keeps one row of each group that shares 80 % of its five-word shingles: the one with the smallest id."""
     limit_batches(spark)
-    kept = near_duplicates.near_duplicates(docs, width=5, least=80).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    rows = by_row(docs)
+    groups = near_duplicates.near_duplicates(rows, width=5, least=80).select("doc_id", "component_id")
+    order = F.struct(F.col(OWN_ID).isNull(), OWN_ID, "doc_id")
+    kept = (groups.join(rows.select("doc_id", OWN_ID), "doc_id").groupBy("component_id")
+            .agg(F.min_by("doc_id", order).alias("doc_id")).select("doc_id"))
+    return by_id(rows.join(kept, "doc_id", "left_semi"), docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,10 +75,11 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
     Characters that a removed passage cuts through are dropped with it.
     """
     limit_batches(spark)
-    kept = suffixes.without_repeats(docs, PASSAGE_BYTES).where("n_removed > 0").select("doc_id", "kept")
+    rows = by_row(docs)
+    kept = suffixes.without_repeats(rows, PASSAGE_BYTES).where("n_removed > 0").select("doc_id", "kept")
     left = F.when(F.col("kept").isNull(), F.col("text")).otherwise(suffixes.as_text(F.col("kept")))
-    texts = docs.join(kept, "doc_id", "left").withColumn("text", left).where(F.col("text").rlike(r"\S"))
-    return texts.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    texts = rows.join(kept, "doc_id", "left").withColumn("text", left).where(F.col("text").rlike(r"\S"))
+    return by_id(texts.withColumn("n_chars", F.char_length("text").cast("long")), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

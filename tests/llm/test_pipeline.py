@@ -1,4 +1,4 @@
-"""The preparation stages on small invented tables: no known language."""
+"""The preparation stages on small invented tables: repeated rows, no known language."""
 
 import pytest
 
@@ -19,3 +19,11 @@ def table(spark):
 def test_texts_stay_if_no_language_is_known(spark, table):
     docs = table((1, words(1, 30)), (2, "9 + 9"), (3, None), (4, "é"))
     assert {r["doc_id"] for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {1, 4}
+
+
+def test_one_of_repeated_rows_stays_whole(spark, table):
+    text, other = words(1, 90), words(2, 90)
+    docs = table((5, text), (5, text), (6, other), (6, text))
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.remove_repeated_passages):
+        docs = stage(spark, docs, "")
+        assert sorted((r["doc_id"], r["text"]) for r in docs.collect()) == [(5, text), (6, other)]
