@@ -9,7 +9,8 @@ Parquet and read again before the next stage works on all that is left; every st
 the last returns the columns of ``docs`` (and the row's number, see below).
 
 Ids may be missing or repeated.  The first stage therefore adds a unique number for every
-row, :data:`ROW`, by which later stages tell rows apart.
+row, :data:`ROW`, by which later stages tell rows apart; the source mix, which repeats
+rows, takes it away again.
 """
 
 from __future__ import annotations
@@ -85,8 +86,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mixes the sources to weights of 5, 2 and 1 in turn, half again as many words as there are."""
     limit_batches(spark)
-    sized = mixing.sized_documents(docs, (5, 2, 1), share=1.5, most=2.0)
-    return mixing.mixed_texts(docs, mixing.mixed_pieces(sized))
+    rows = by_row(docs)
+    sized = mixing.sized_documents(rows, (5, 2, 1), share=1.5, most=2.0)
+    mixed = mixing.mixed_texts(rows, mixing.mixed_pieces(sized))
+    return by_id(mixed, [name for name in docs.columns if name != ROW])
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

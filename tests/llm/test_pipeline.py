@@ -1,4 +1,4 @@
-"""The preparation stages on small invented tables: repeated rows, no known language."""
+"""The preparation stages on small invented tables: repeated rows, missing ids, no known language."""
 
 import pytest
 
@@ -27,3 +27,13 @@ def test_one_of_repeated_rows_stays_whole(spark, table):
     for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.remove_repeated_passages):
         docs = stage(spark, docs, "")
         assert sorted((r["doc_id"], r["text"]) for r in docs.collect()) == [(5, text), (6, other)]
+
+
+def test_documents_without_an_id_stay(spark, table):
+    texts = [words(k, 90) for k in range(3)]
+    docs = table((None, texts[0]), (None, texts[1]), (7, texts[2]))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = corpus_pipeline.stored(stage(spark, docs, ""), "test_stage")
+        assert {r["doc_id"] for r in docs.collect()} == {None, 7}
+        assert sum(r["doc_id"] is None for r in docs.collect()) >= 2
+    assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
