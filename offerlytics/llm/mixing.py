@@ -173,8 +173,9 @@ def taken_words(sized: DataFrame, pieces: DataFrame) -> DataFrame:
 def mixed_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """The documents as the mix has them, in the columns of ``docs``.
 
-    A document gives one row for every pass that takes words from it; its ``text`` has the
-    words taken (the text as it was, if these are all) and ``n_chars`` their length.
+    A document gives one row for every pass and shard that take words from it; its ``text`` has
+    the words taken (the text as it was, if these are all) and ``n_chars`` their length.  The
+    rows of a shard stand together in one partition, in the order of ``place``.
     """
     @F.pandas_udf("string")
     def taken(texts: pd.Series, parts: pd.Series) -> pd.Series:
@@ -187,7 +188,9 @@ def mixed_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    spans = pieces.groupBy("doc_id", "round").agg(
-        F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("parts"))
+    spans = pieces.groupBy("doc_id", "round", "shard").agg(
+        F.min("place").alias("place"), F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("parts"))
+    spans = spans.select("doc_id", "parts", F.col("shard").alias("mix_shard"), F.col("place").alias("mix_place"))
     return (docs.join(spans, "doc_id").withColumn("text", taken("text", "parts"))
-            .withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns))
+            .withColumn("n_chars", F.char_length("text").cast("long"))
+            .repartition("mix_shard").sortWithinPartitions("mix_shard", "mix_place").select(docs.columns))

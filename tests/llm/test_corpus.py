@@ -90,6 +90,11 @@ def test_mix_takes_exact_quotas_and_repeats(docs, texts):
     mixed = mixing.mixed_texts(docs, pieces)
     assert mixed.columns == docs.columns
     assert mixed.select(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(taken.values())
+    order, shards = [r["doc_id"] for r in mixed.collect()], {}
+    for r in pieces.groupBy("shard", "doc_id", "round").agg(F.min("place").alias("place")).orderBy("place").collect():
+        shards.setdefault(r["shard"], []).append(r["doc_id"])
+    assert len(order) == sum(map(len, shards.values())) and len(shards) == 4
+    assert all(any(order[k:k + len(own)] == own for k in range(len(order))) for own in shards.values())
     empty = mixing.sized_documents(docs.limit(0), (5, 2, 1), 1.5, 2.0)
     assert mixing.taken_words(empty, mixing.mixed_pieces(empty)).count() == 0
 
