@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlytics.llm import html_pages, language_id, mixing, near_duplicates, quality, sentencepieces, suffixes, toxicity, vectors
+from offerlytics.llm import (divergence, html_pages, infilling, language_id, mixing, near_duplicates, quality,
+                             repeated_lines, sentencepieces, suffixes, toxicity, vectors)
 from offerlytics.llm.labels import fold
 from offerlytics.llm.tables import read_corpus, stored
 
@@ -84,3 +85,23 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = rows.select("doc_id", held_out.alias("held_out"),
                          quality.quality_of(F.col("statistics"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources of a language differ in their words, in pairs and by their most telling terms."""
+    return divergence.source_divergence(read_corpus(spark, data_dir, "documents"), least_documents=30, most_terms=50)
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut at two line borders and rearranged, with digests of the new text and of the one restored from it."""
+    texts = infilling.infilling_texts(read_corpus(spark, data_dir, "documents"), seed=7, rate=100, suffix_first=50)
+    restored = infilling.original_of(F.col("output"), F.col("form"))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def drop_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document once the lines that ten or more documents share are gone."""
+    docs = read_corpus(spark, data_dir, "documents")
+    kept = repeated_lines.without_lines(docs, repeated_lines.keep_bitmaps(docs, least_documents=10, least_chars=1))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
