@@ -17,7 +17,8 @@ Null texts, languages and sources count as empty; repeated rows count as often a
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
@@ -50,73 +51,112 @@ class Surviving(dict):
         return alive
 
 
-def prefix_counts(docs: DataFrame, below: int, upto: int, bitmap: np.ndarray | None) -> DataFrame:
-    """Documents and occurrences of the terms of ``below`` + 1 to ``upto`` bytes whose ``below``-byte prefix survived.
+def _surviving(bitmap: np.ndarray | None) -> Callable[[str], Surviving]:
+    found = {}
+    return lambda lang: found.get(lang) or found.setdefault(lang, Surviving(lang, bitmap))
 
-    Longer terms are counted by their first ``upto`` bytes, in documents only, with a null
-    ``source``.  Columns: ``lang``, ``source``, ``prefix``, ``documents``, ``times``.
+
+def terms_of(text: bytes) -> list[bytes]:
+    """All terms of a UTF-8 text in order."""
+    return text.translate(FOLD).split()
+
+
+def prefix_documents(docs: DataFrame, below: int, upto: int, bitmap: np.ndarray | None) -> DataFrame:
+    """In how many ``documents`` terms and prefixes occur: ``lang``, ``longer``, ``prefix``, ``documents``.
+
+    Counts the terms of ``below`` + 1 to ``upto`` bytes and, with ``longer`` set, the first ``upto``
+    bytes of longer ones; of both only those whose first ``below`` bytes survived.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents, times, longer = defaultdict(Counter), defaultdict(Counter), defaultdict(Counter)
-        surviving = {}
-
-        def flush() -> pa.RecordBatch:
-            rows = [(lang, source, term, n, times[lang, source][term])
-                    for (lang, source), found in documents.items() for term, n in found.items()]
-            rows += [(lang, None, prefix, n, 0) for lang, found in longer.items() for prefix, n in found.items()]
-            for counts in (documents, times, longer):
-                counts.clear()
-            columns = zip(*rows) if rows else [()] * 5
-            return pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in
-                 zip(columns, (pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()))],
-                ["lang", "source", "prefix", "documents", "times"])
+        terms, longer, surviving = defaultdict(Counter), defaultdict(Counter), _surviving(bitmap)
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            for lang, counts in terms.items():
+                alive = surviving(lang)
+                found = {term: n for term, n in counts.items()
+                         if below < len(term) <= upto and (not below or alive[term[:below]])}
+                yield _counts([lang, False], found)
+            for lang, counts in longer.items():
+                yield _counts([lang, True], counts)
+            terms.clear()
+            longer.clear()
 
         for batch in batches:
             texts = batch.column("text").cast(pa.binary()).to_pylist()
-            for lang, source, raw in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), texts):
-                terms = Counter(raw.translate(FOLD).split())
-                if below:
-                    if lang not in surviving:
-                        surviving[lang] = Surviving(lang, bitmap)
-                    alive = surviving[lang]
-                    terms = {term: n for term, n in terms.items() if len(term) > below and alive[term[:below]]}
-                whole = {term: n for term, n in terms.items() if len(term) <= upto}
-                documents[lang, source].update(whole.keys())
-                times[lang, source].update(whole)
-                if len(whole) < len(terms):
-                    longer[lang].update({term[:upto] for term in terms if len(term) > upto})
-            if sum(map(len, documents.values())) + sum(map(len, longer.values())) > MOST_COUNTS:
-                yield flush()
-        yield flush()
-
-    found = docs.mapInArrow(count, "lang string, source string, prefix binary, documents long, times long")
-    return found.groupBy("lang", "source", "prefix").agg(F.sum("documents").alias("documents"), F.sum("times").alias("times"))
+            for lang, text in zip(batch.column("lang").to_pylist(), texts):
+                own, alive = set(terms_of(text)), surviving(lang)
+                terms[lang].update(own)
+                longer[lang].update({term[:upto] for term in own if len(term) > upto and (not below or alive[term[:below]])})
+            if sum(map(len, terms.values())) + sum(map(len, longer.values())) > MOST_COUNTS:
+                yield from flush()
+        yield from flush()
+
+    return (docs.select("lang", "text").mapInArrow(count, "lang string, longer boolean, prefix binary, documents long")
+            .groupBy("lang", "longer", "prefix").agg(F.sum("documents").alias("documents")))
+
+
+def _counts(group: list, counts: dict[bytes, int]) -> pa.RecordBatch:
+    """Rows of the ``group``'s values, a term and its count."""
+    columns = [pa.repeat(value, len(counts)) for value in group]
+    columns += [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, [str(k) for k in range(len(columns))])
+
+
+def bitmap_of(prefixes: DataFrame) -> np.ndarray | None:
+    """Bitmap of the rows' ``lang`` and ``prefix``; None without rows.  Its size does not depend on them."""
+    bit = F.crc32(F.concat(F.col("lang").cast("binary"), "prefix")) % BITMAP_BITS
+    words = (prefixes.select(F.shiftright(bit, 6).alias("word"), (bit % 64).cast("int").alias("bit"))
+             .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toPandas())
+    if words.empty:
+        return None
+    bitmap = np.zeros(BITMAP_BITS >> 6, np.int64)
+    bitmap[words["word"]] = words["bits"]
+    return bitmap
 
 
 def vocabulary(docs: DataFrame, least_documents: int) -> DataFrame:
-    """The terms of each language found in that many of its documents: ``lang``, ``term``, ``counts``.
+    """The terms found in that many documents of their language, as ``lang`` and ``prefix`` (all bytes of the term).
 
-    ``counts`` lists the sources that use the term, with how many times they do.  ``docs``
-    has the columns ``lang``, ``source`` and ``text`` without nulls.
+    ``docs`` has the columns ``lang`` and ``text`` without nulls.
     """
-    below, upto, bitmap, kept = 0, FIRST_LEVEL, None, None
-    while True:
-        counts = prefix_counts(docs, below, upto, bitmap).groupBy("lang", F.col("source").isNull().alias("longer"), "prefix")
-        found = stored(counts.agg(
-            F.sum("documents").alias("documents"),
-            F.collect_list(F.when(F.col("source").isNotNull(), F.struct("source", "times"))).alias("counts"))
-            .where(F.col("documents") >= least_documents), "prefixes")
-        terms = found.where("not longer").select("lang", F.col("prefix").cast("string").alias("term"), "counts")
-        kept = terms if kept is None else kept.unionByName(terms)
-        bit = F.crc32(F.concat(F.col("lang").cast("binary"), "prefix")) % BITMAP_BITS
-        words = (found.where("longer").select(F.shiftright(bit, 6).alias("word"), (bit % 64).cast("int").alias("bit"))
-                 .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toPandas())
-        if words.empty:
-            return kept
-        bitmap = np.zeros(BITMAP_BITS >> 6, np.int64)
-        bitmap[words["word"]] = words["bits"]
+    below, upto, bitmap, kept = 0, FIRST_LEVEL, None, []
+    while not below or bitmap is not None:
+        level = stored(prefix_documents(docs, below, upto, bitmap).where(F.col("documents") >= least_documents)
+                       .select("lang", "longer", "prefix"), "prefixes")
+        kept.append(level.where("not longer").drop("longer"))
+        bitmap = bitmap_of(level.where("longer"))
         below, upto = upto, 2 * upto
+    return reduce(DataFrame.unionByName, kept)
+
+
+def term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """How often each source uses the ``terms`` of :func:`vocabulary`: ``lang``, ``term``, ``counts``.
+
+    ``counts`` is a list of ``source`` and ``times``, without the sources that never use the term.
+    """
+    bitmap = bitmap_of(terms)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times, surviving = defaultdict(Counter), _surviving(bitmap)
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            for (lang, source), counts in times.items():
+                alive = surviving(lang)
+                yield _counts([lang, source], {term: n for term, n in counts.items() if alive[term]})
+            times.clear()
+
+        for batch in batches if bitmap is not None else ():
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            for lang, source, text in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), texts):
+                times[lang, source].update(terms_of(text))
+            if sum(map(len, times.values())) > MOST_COUNTS:
+                yield from flush()
+        yield from flush()
+
+    found = (docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, prefix binary, times long")
+             .groupBy("lang", "source", "prefix").agg(F.sum("times").alias("times")))
+    return (found.join(terms, ["lang", "prefix"]).groupBy("lang", F.col("prefix").cast("string").alias("term"))
+            .agg(F.collect_list(F.struct("source", "times")).alias("counts")))
 
 
 def shares(counts: np.ndarray, totals: np.ndarray, terms: int) -> np.ndarray:
@@ -139,7 +179,7 @@ def source_divergence(docs: DataFrame, least_documents: int = 30, most_terms: in
     The totals of every language and source, one row each, are held by every task.
     """
     docs = docs.select(*[F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text")])
-    kept = stored(vocabulary(docs, least_documents), "vocabulary")
+    kept = stored(term_counts(docs, vocabulary(docs, least_documents)), "vocabulary")
     groups = stored(docs.select("lang", "source").distinct(), "groups")
     totals = (kept.select("lang", F.explode("counts").alias("count")).groupBy("lang", F.col("count.source").alias("source"))
               .agg(F.sum("count.times").alias("total")))
