@@ -139,18 +139,28 @@ def term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times, surviving = defaultdict(Counter), _surviving(bitmap)
 
-        def flush() -> Iterator[pa.RecordBatch]:
+        def held() -> int:
+            return sum(map(len, times.values()))
+
+        def keep_surviving() -> None:
             for (lang, source), counts in times.items():
                 alive = surviving(lang)
-                yield _counts([lang, source], {term: n for term, n in counts.items() if alive[term]})
+                times[lang, source] = Counter({term: n for term, n in counts.items() if alive[term]})
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            keep_surviving()
+            for group, counts in times.items():
+                yield _counts(list(group), counts)
             times.clear()
 
         for batch in batches if bitmap is not None else ():
             texts = batch.column("text").cast(pa.binary()).to_pylist()
             for lang, source, text in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), texts):
                 times[lang, source].update(terms_of(text))
-            if sum(map(len, times.values())) > MOST_COUNTS:
-                yield from flush()
+            if held() > 2 * MOST_COUNTS:
+                keep_surviving()
+                if held() > MOST_COUNTS:
+                    yield from flush()
         yield from flush()
 
     found = (docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, prefix binary, times long")
