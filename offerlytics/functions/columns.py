@@ -80,3 +80,23 @@ def student_t_p_value(r: str | Column, n: str | Column) -> Column:
         F.lit(0.5),
     ).cast("double")
     return F.when(rr.isNotNull() & (nn >= F.lit(3.0)), call)
+
+
+def _special(name: str, method: str, *arguments: Column) -> Column:
+    """A special function of the commons-math3 library that ships with Spark."""
+    return F.call_function("reflect", F.lit(f"org.apache.commons.math3.special.{name}"), F.lit(method), *arguments).cast("double")
+
+
+def chi_square_p_value(statistic: str | Column, df: str | Column) -> Column:
+    """Upper tail of the chi-square distribution; null when ``statistic`` is null or ``df`` below 1."""
+    x, k = col(statistic), F.greatest(col(df).cast("double"), F.lit(1.0))
+    tail = _special("Gamma", "regularizedGammaQ", k / F.lit(2.0), F.greatest(F.coalesce(x, F.lit(0.0)), F.lit(0.0)) / F.lit(2.0))
+    return F.when(x.isNotNull() & (col(df) >= 1), tail)
+
+
+def f_p_value(statistic: str | Column, df1: str | Column, df2: str | Column) -> Column:
+    """Upper tail of the F distribution; null when ``statistic`` is null or a degree of freedom below 1."""
+    x = F.greatest(F.coalesce(col(statistic), F.lit(0.0)), F.lit(0.0))
+    a, b = (F.greatest(col(k).cast("double"), F.lit(1.0)) for k in (df1, df2))
+    tail = _special("Beta", "regularizedBeta", b / (b + a * x), b / F.lit(2.0), a / F.lit(2.0))
+    return F.when(col(statistic).isNotNull() & (col(df1) >= 1) & (col(df2) >= 1), tail)

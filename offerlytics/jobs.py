@@ -11,10 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlytics.plans import (accounts, event_view, mix, offers, propensity, quality, spend, stored,
-                               timeline, uplift)
+from offerlytics.plans import (accounts, audiences, event_view, mix, next_offer, offers, propensity, publication, quality,
+                               receipts, segments, spend, stored, timeline, uplift)
 from offerlytics.plans.event_view import load_campaign
-from offerlytics.session import work_path
 from offerlytics.sources import schemas
 from offerlytics.streaming import events as streams
 from offerlytics.sources.tables import read_catalog, read_events, read_profiles, table_path
@@ -229,6 +228,11 @@ def account_offer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.account_offer_history(load_campaign(spark, data_dir, profiles=False, catalog=False))
 
 
+def receipt_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offer sent to a customer: what came of it and the profit of the completing purchase."""
+    return receipts.receipt_outcomes(load_campaign(spark, data_dir, profiles=False))
+
+
 # --- spend against credit limit, distributions, correlations -----------------------
 
 def _spend_campaign(spark: SparkSession, data_dir: str):
@@ -360,9 +364,9 @@ def validate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the profile rows into a new current-profile table and return it."""
+    """Upsert the profile rows into the stored current-profile table and return it."""
     raw = read_profiles(spark, table_path(data_dir, "customer_profiles"))
-    return stored.upsert_current_profiles(raw, work_path(spark, "current_profiles", fresh=True))
+    return stored.upsert_current_profiles(raw, f"{stored.table_home(spark, 'profiles', data_dir)}/current")
 
 
 def build_event_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,6 +382,12 @@ def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.VIEW_SCHEMA).parquet(path)
 
 
+def publish_campaign_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the campaign's main reports from one event view and publish them together; rows per report."""
+    home = stored.table_home(spark, "publication", data_dir)
+    return publication.publish_reports(load_campaign(spark, data_dir), home)
+
+
 # --- streaming ------------------------------------------------------------------------------
 
 def _event_source(spark: SparkSession, data_dir: str) -> str | tuple[str, str]:
@@ -433,3 +443,18 @@ def uplift_by_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_influenced_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per offer: spend made while a received and viewed offer was valid."""
     return offers.offer_influenced_spend(load_campaign(spark, data_dir, profiles=False))
+
+
+def next_best_offer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: the offer that promises the most profit, and that profit."""
+    return next_offer.next_best_offer(load_campaign(spark, data_dir))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four groups of customers alike in spending and response to offers."""
+    return segments.customer_segments(load_campaign(spark, data_dir, profiles=False, catalog=False))
+
+
+def audience_difference_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether genders and tenure cohorts differ by more than chance."""
+    return audiences.audience_difference_tests(load_campaign(spark, data_dir))

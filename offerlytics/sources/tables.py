@@ -8,7 +8,10 @@ Parquet footer to compare schemas.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerlytics.sources import schemas
@@ -72,6 +75,37 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.CATALOG, "offer_catalog")
 
 
+def import_catalog(spark: SparkSession, path: str, data_dir: str, columns: Mapping[str, str],
+                   label: Column | None = None) -> DataFrame:
+    """Store an offers file of another form as the catalog of ``data_dir`` and read it back.
+
+    ``path`` holds a JSON array of offers.  ``columns`` maps field names of the file to those of
+    the catalog; the other fields go by their own names.  ``label`` is computed from the
+    catalog's columns and becomes the offers' label; without it the file must have one.
+    A catalog that is already there stays as it is, and the import fails.
+    """
+    own = {name: name for name in schemas.CATALOG.names if name not in columns.values()} | {
+        name: field for field, name in columns.items()}
+    given = [name for name in schemas.CATALOG.names if label is None or name != "offer_label"]
+    fields = T.StructType([T.StructField(own[name], schemas.CATALOG[name].dataType) for name in given])
+    found = spark.read.option("multiLine", True).json(path).columns
+    for name in given:
+        if own[name] not in found:
+            raise SchemaMismatch(f"{path}: field '{own[name]}' for column '{name}' is missing")
+    offers = spark.read.schema(fields).option("multiLine", True).json(path).select(
+        *[F.col(own[name]).alias(name) for name in given])
+    if label is not None:
+        offers = offers.withColumn("offer_label", label)
+    offers.select(*schemas.CATALOG.names).write.parquet(table_path(data_dir, "offer_catalog"))
+    return read_catalog(spark, table_path(data_dir, "offer_catalog"))
+
+
+def terms_label() -> Column:
+    """An offer's label made of its terms, such as ``bogo_8_12_5d``: type, reward, spend needed and whole days."""
+    return F.concat_ws("_", "offer_type", F.col("discount_value").cast("string"), F.col("min_value").cast("string"),
+                       F.concat(F.floor("duration").cast("string"), F.lit("d")))
+
+
 def _json_view(schema: T.StructType) -> T.StructType:
     # JSON has one integer and one floating type; whole-number doubles load as bigint.
     def widen(dt: T.DataType) -> T.DataType:

@@ -32,11 +32,11 @@ from offerlytics.plans.event_view import first_arrivals
 from offerlytics.sources import schemas
 
 BLOCK_SIZE = 1_000_000  # event ids per stored block
-ACCOUNT_BUCKETS = 64  # hash buckets of the stored account ids
+ACCOUNT_PARTS = 64  # keys that the records of one account are dealt to
 EVENT_COLUMNS = [f.name for f in schemas.EVENTS.fields]
 
 # stored results of micro-batches
-ACCOUNTS = T.StructType().add("account_id", "string").add("batch_id", "long")
+ACCOUNTS = T.StructType().add("users", "long").add("batch_id", "long")
 PROFITS = T.StructType().add("time_since_test_start", "double").add("profit", "double").add("batch_id", "long")
 TIMELINE = (T.StructType().add("time_since_test_start", "double").add("profit", "double").add("users", "long")
             .add("profit_per_user", "double").add("batch_id", "long"))
@@ -89,18 +89,18 @@ def store_new_events(batch: DataFrame, batch_id: int, path: str, block_size: int
     return spark.read.schema(first.schema).parquet(path).where(F.col("batch_id") == batch_id)
 
 
-def store_new_accounts(accounts: DataFrame, batch_id: int, path: str,
-                       buckets: int = ACCOUNT_BUCKETS) -> None:
-    """Store the distinct account ids not stored by earlier micro-batches."""
-    spark = accounts.sparkSession
-    rows = accounts.select("account_id").distinct().select(
-        "account_id", F.pmod(F.xxhash64("account_id"), F.lit(buckets)).cast("int").alias("account_bucket"),
-        F.lit(batch_id).cast("long").alias("batch_id"))
-    stored = read_if_exists(spark, path, rows.schema)
-    if stored is not None:
-        seen = stored.where(F.col("batch_id") < batch_id).select("account_id")
-        rows = rows.join(seen, "account_id", "left_anti")
-    _overwrite_partitions(rows, path, "account_bucket", "batch_id")
+def with_new_accounts(stream: DataFrame) -> DataFrame:
+    """The records of ``stream`` and, at the first record of each account, one more row with ``new_account`` set.
+
+    Which accounts have been seen is Spark's keyed streaming state: a micro-batch looks up
+    the accounts of its own records only, and a restart goes on from the last finished
+    micro-batch.  The records of a busy account are dealt to ``ACCOUNT_PARTS`` keys first, so that
+    no task gets them all.
+    """
+    part = F.pmod(F.xxhash64("event_id"), F.lit(ACCOUNT_PARTS)).alias("part")
+    new = stream.select("account_id", part).dropDuplicates(["account_id", "part"]).dropDuplicates(["account_id"])
+    return stream.withColumn("new_account", F.lit(False)).unionByName(
+        new.select("account_id", F.lit(True).alias("new_account")), allowMissingColumns=True)
 
 
 def _write_batch_result(df: DataFrame, batch_id: int, path: str) -> None:
@@ -138,28 +138,30 @@ def dedupe(spark: SparkSession, source: str | tuple[str, str], home: str) -> Dat
 def profit_timeline(spark: SparkSession, source: str | tuple[str, str], home: str) -> DataFrame:
     """Keep profit per time and the distinct-account count up to date as events land.
 
-    Each micro-batch adds the profit of its new events per exact time and the
-    accounts it sees for the first time, then stores the whole result, so
-    readers have a current table after every micro-batch.  The contributions
-    are a table of at most (times x micro-batches) rows.
+    Each micro-batch adds the profit of its new events per exact time and the number of
+    accounts it sees for the first time, then stores the whole result, so readers have a
+    current table after every micro-batch.  The contributions are a table of at most
+    (times x micro-batches) rows.
     """
-    events, accounts, sums, result = (f"{home}/{name}" for name in ("events", "accounts", "profit", "timeline"))
+    events, sums, accounts, result = (f"{home}/{name}" for name in ("events", "profit", "accounts", "timeline"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = store_new_events(batch, batch_id, events)
+        batch.persist()  # its rows are read twice, its state looked up once
+        new = store_new_events(batch.where("not new_account"), batch_id, events)
         contrib = new.groupBy("time_since_test_start").agg(
             F.sum(event_profit(F.coalesce("amount", F.lit(0.0)), F.coalesce("reward", F.lit(0.0))))
             .alias("profit"))
         _write_batch_result(contrib, batch_id, sums)
-        store_new_accounts(new, batch_id, accounts)
-        users = read_or_empty(spark, accounts, ACCOUNTS).agg(F.count(F.lit(1)).alias("users"))
+        _write_batch_result(batch.where("new_account").agg(F.count("*").alias("users")), batch_id, accounts)
+        batch.unpersist()
+        users = read_or_empty(spark, accounts, ACCOUNTS).agg(F.sum("users").alias("users"))
         per_time = (read_or_empty(spark, sums, PROFITS).groupBy("time_since_test_start")
                     .agg(F.sum("profit").alias("profit")))
         now = per_time.crossJoin(F.broadcast(users)).select(
             "time_since_test_start", "profit", "users", safe_ratio("profit", "users").alias("profit_per_user"))
         _write_batch_result(now, batch_id, result)
 
-    run_available(event_stream(spark, source), f"{home}/checkpoint", handle)
+    run_available(with_new_accounts(event_stream(spark, source)), f"{home}/checkpoint", handle)
     results = read_or_empty(spark, result, TIMELINE)
     last = results.agg(F.max("batch_id").alias("batch_id"))
     return results.join(F.broadcast(last), "batch_id").drop("batch_id")

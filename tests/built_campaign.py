@@ -88,16 +88,20 @@ def tables(spark, seed=11):
 
 
 def pandas_view(seed=11):
-    """The event view computed directly with pandas, for brute-force checks."""
+    """The event view of the made-up campaign computed with pandas, and its catalog."""
     rows, profiles = build(seed)
-    ev = pd.DataFrame(rows, columns=[f.name for f in schemas.EVENTS.fields])
+    frames = [pd.DataFrame(data, columns=schema.fieldNames()) for data, schema in
+              ((rows, schemas.EVENTS), (profiles, schemas.PROFILES), (OFFERS, schemas.CATALOG))]
+    return view_of(*frames), frames[2]
+
+
+def view_of(ev, prof, cat):
+    """The event view computed directly with pandas, for brute-force checks."""
     ev = ev.sort_values(["event_id", "ingested_at"]).drop_duplicates("event_id", keep="first")
     ev["event"] = ev.event.map(lambda e: e.strip().lower() if isinstance(e, str) else None)
     ev["amount"] = ev.amount.fillna(0.0)
     ev["reward"] = ev.reward.fillna(0.0)
-    cat = pd.DataFrame(OFFERS, columns=[f.name for f in schemas.CATALOG.fields])
     ev = ev.merge(cat[["offer_id", "offer_label", "offer_type", "duration"]], on="offer_id", how="left")
-    prof = pd.DataFrame(profiles, columns=[f.name for f in schemas.PROFILES.fields])
     prof = prof.sort_values("updated_at").drop_duplicates("account_id", keep="last")
     prof["credit_card_limit"] = prof.credit_card_limit.where(prof.credit_card_limit.notna())
-    return ev.merge(prof.drop(columns="updated_at"), on="account_id", how="left"), cat
+    return ev.merge(prof.drop(columns="updated_at"), on="account_id", how="left")

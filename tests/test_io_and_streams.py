@@ -4,14 +4,16 @@ import json
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from offerlytics.plans import stored
+from offerlytics.plans import stored, timeline
 from offerlytics.sources import schemas
-from offerlytics.sources.tables import SchemaMismatch, read_catalog, read_events, write_table
+from offerlytics.sources.tables import (SchemaMismatch, import_catalog, read_catalog, read_events, table_path, terms_label,
+                                        write_table)
 from offerlytics.streaming import events as streams
 from tests import fixture_data
-from tests.helpers import rows
+from tests.helpers import rows, same_rows
 
 
 def test_missing_or_mistyped_column_is_named(spark, scratch):
@@ -117,3 +119,45 @@ def test_reports_over_a_stored_view_equal_reports_from_raw(spark, scratch):
     for report in (lambda c: accounts.exposure_report(c, include_profit=True), mix.offer_segment_mix,
                    spend.limit_distribution, mix.distinct_users):
         assert rows(report(stored_campaign)) == rows(report(raw_campaign))
+
+
+def test_timeline_stream_counts_nobody_twice(spark, scratch):
+    """Files land one by one, with repeats and known accounts; the job restarts after each, and once more for nothing."""
+    raw = fixture_data.raw_events(spark, copies=(3, 12)).collect()
+    landing = f"{scratch}/landing"
+    for number, part in enumerate(([r for r in raw if r["event_id"] <= 6], [r for r in raw if r["event_id"] > 4], [])):
+        if part:
+            spark.createDataFrame(part, schemas.EVENTS).coalesce(1).write.mode("append").parquet(landing)
+        got = streams.profit_timeline(spark, landing, f"{scratch}/timeline")
+        seen = raw if number else part
+        assert {r["users"] for r in got.collect()} == {len({r["account_id"] for r in seen})}
+    want = timeline.profit_timeline(fixture_data.campaign(spark))
+    assert same_rows(rows(got.select(want.columns)), rows(want)) is None
+
+
+FIELDS = {"id": "offer_id"}
+OFFERS = [{"id": "b" * 32, "offer_type": "bogo", "min_value": 12, "discount_value": 8, "duration": 5.5, "channels": ["web", "email"]},
+          {"channels": ["email"], "duration": 3.0, "discount_value": 0, "min_value": 0, "offer_type": "informational", "id": "a" * 32}]
+
+
+def test_catalog_import_maps_fields_and_labels(spark, scratch):
+    found = []
+    for name, text in (("line", json.dumps(OFFERS)), ("pretty", json.dumps(OFFERS[::-1], indent=1))):
+        with open(f"{scratch}/{name}.json", "w") as fh:
+            fh.write(text)
+        found.append(rows(import_catalog(spark, f"{scratch}/{name}.json", f"{scratch}/{name}", FIELDS, terms_label())))
+    assert found[0] == found[1] == [("a" * 32, "informational", 0, 0, 3.0, ["email"], "informational_0_0_3d"),
+                                    ("b" * 32, "bogo", 12, 8, 5.5, ["web", "email"], "bogo_8_12_5d")]
+    assert rows(read_catalog(spark, table_path(f"{scratch}/line", "offer_catalog"))) == found[0]  # where the jobs look
+
+
+def test_catalog_import_names_a_missing_field_and_keeps_a_stored_catalog(spark, scratch):
+    with open(f"{scratch}/offers.json", "w") as fh:
+        fh.write(json.dumps(OFFERS))
+    with pytest.raises(SchemaMismatch, match="'key' for column 'offer_id'"):
+        import_catalog(spark, f"{scratch}/offers.json", scratch, {"key": "offer_id"}, terms_label())
+    with pytest.raises(SchemaMismatch, match="offer_label"):
+        import_catalog(spark, f"{scratch}/offers.json", scratch, FIELDS)
+    import_catalog(spark, f"{scratch}/offers.json", scratch, FIELDS, terms_label())
+    with pytest.raises(AnalysisException):
+        import_catalog(spark, f"{scratch}/offers.json", scratch, FIELDS, F.lit("x"))

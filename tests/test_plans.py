@@ -2,7 +2,13 @@
 
 import os
 
+import pandas as pd
+
 from offerlytics import jobs
+from offerlytics.plans.event_view import load_campaign
+from offerlytics.sources.tables import table_path
+from tests import built_campaign
+from tests.helpers import frame_rows, same_rows
 
 
 def _plan(df):
@@ -38,16 +44,11 @@ def test_one_per_key_limits_rows_before_the_shuffle(spark):
     assert out.where("k = 0").collect()[0]["t"] == 0
 
 
-def test_salted_view_equals_plain_view_on_stored_tables(spark, data_root):
-    from offerlytics.plans.event_view import campaign_from_tables
-    from offerlytics.sources.tables import read_catalog, read_events, read_profiles, table_path
-    from tests.helpers import rows
-
-    sf = os.path.join(data_root, "sf0.001")
-    tables = (read_events(spark, table_path(sf, "offer_events")),
-              read_profiles(spark, table_path(sf, "customer_profiles")),
-              read_catalog(spark, table_path(sf, "offer_catalog")))
-    salted = campaign_from_tables(*tables, hot_rows=300)  # the busiest account is hot
-    assert salted.hot.count() >= 1
-    plain = campaign_from_tables(*tables, hot_rows=10**12)
-    assert rows(salted.view()) == rows(plain.view())
+def test_view_of_stored_tables_equals_pandas(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    frames = [pd.read_parquet(table_path(folder, name)) for name in ("offer_events", "customer_profiles", "offer_catalog")]
+    want = built_campaign.view_of(*frames)
+    names = ["event_id", "account_id", "event", "time_since_test_start", "amount", "reward", "offer_label", "gender", "age",
+             "credit_card_limit", "tenure_years"]
+    got = load_campaign(spark, folder).view().toPandas()
+    assert same_rows(frame_rows(got[names]), frame_rows(want[names])) is None
