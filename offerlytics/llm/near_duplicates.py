@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from offerlytics.llm.components import components
 from offerlytics.llm.shingles import mix, shingle_sets
-from offerlytics.llm.tables import stored
+from offerlytics.llm.tables import rows_of, stored
 
 TREES, DEPTH = 16, 4
 VALUES = TREES * DEPTH
@@ -154,7 +154,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, least: int) -> Data
         return pd.Series(out, dtype=bool)
 
     met = pairs.select(F.explode(F.array("one", "other")).alias("doc_id")).distinct()
-    known = stored(docs.select("doc_id", "text").join(met, "doc_id").mapInPandas(sets, "id long, shingles binary"), "sets")
+    known = stored(rows_of(docs.select("doc_id", "text"), met).mapInPandas(sets, "id long, shingles binary"), "sets")
     both = (pairs.join(known.select(F.col("id").alias("one"), F.col("shingles").alias("left")), "one")
             .join(known.select(F.col("id").alias("other"), F.col("shingles").alias("right")), "other"))
     return stored(both.where(alike("left", "right")).select("one", "other"), "confirmed")
@@ -271,7 +271,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: int = 80) -> DataFra
         towards_centres(crowded, links, groups, signatures, alike)).distinct().join(tried, ["one", "other"], "left_anti")
     links = confirmed(stored(further, "candidates"), docs, width, least)
     groups = joined(links, groups)
-    rarest = rarest_shingles(docs.select("doc_id", "text").join(undecided(crowded, groups), "doc_id"), width, least)
+    rarest = rarest_shingles(rows_of(docs.select("doc_id", "text"), undecided(crowded, groups)), width, least)
     across = stored(across_components(rarest, least).distinct(), "candidates")
     groups = joined(confirmed(across, docs, width, least), groups)
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerlytics.session import work_path
 
 ROWS_PER_BATCH = 1000
+MARKS = 1 << 27  # bits, 16 MB
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -34,3 +36,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, f"llm/{name}", fresh=True)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def rows_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``docs`` joined with the table ``chosen`` on ``doc_id``, for a choice of few documents with long rows.
+
+    A bitmap of hashed ids goes to all tasks first and leaves out most other documents, so
+    that their texts are not shuffled.  It has :data:`MARKS` bits at most, however many ids
+    there are; the join itself is exact.
+    """
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)) + 1
+    part, place = F.bitmap_bucket_number(mark), F.bitmap_bit_position(mark)
+    marks = (chosen.select(part.alias("marks_part"), place.alias("place")).repartition("marks_part")
+             .groupBy("marks_part").agg(F.bitmap_construct_agg("place").alias("marks")))
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = docs.withColumn("marks_part", part).join(F.broadcast(marks), "marks_part").where(F.getbit(byte, place % 8) == 1)
+    return marked.select(docs.columns).join(chosen, "doc_id")
