@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offerlytics.session import work_path
 
 ROWS_PER_BATCH = 1000
-MARKS = 1 << 27  # bits, 16 MB
+MARKS = 1 << 25  # bits, 4 MB
 
 
 def limit_batches(spark: SparkSession) -> None:
