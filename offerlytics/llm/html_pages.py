@@ -6,9 +6,10 @@ matching elements are merged, repeated neighbours become a repeated group, parts
 found on one side only become optional, and texts that differ become text slots.
 What stays a fixed text on every page of the host belongs to the template.
 
-A page's main text is the text in its article or main element (or the whole
-body where there is none), less template texts and less elements that by name
-are menus, headers, footers, sidebars, notices, adverts, forms or comments.
+A page's main text is the whole text in its article or main element.  Where there is none,
+it is the text of the body that fills a slot or an optional or repeated part of the
+host's wrapper, less the template.  Either way, elements that by name are menus, headers,
+footers, sidebars, notices, adverts, forms or comments are left out.
 """
 
 from __future__ import annotations
@@ -29,11 +30,11 @@ from offerlytics.llm.tables import stored
 # Elements that never hold text to read, and elements that are not part of the article.
 UNREAD = "script style noscript template svg math iframe object canvas head title audio video".split()
 ASIDE = "nav footer aside form menu dialog button select textarea fieldset".split()
-# Beginnings of words in class, id and role attributes that mark such parts.
-MARKS = ("ad ads advert banner sponsor promo cookie consent notice alert popup modal overlay newsletter subscribe "
-         "signup login sidebar sidenav nav navbar navigation menu breadcrumb pagination pager toc header masthead "
-         "footer contentinfo complementary comment reply replies respond disqus discussion share sharing social "
-         "related recommended widget toolbar search form copyright legal").split()
+# Words in class, id and role attributes that mark such parts, also in the plural.
+MARKS = ("ad advert advertisement advertising banner sponsor sponsored promo promotion cookie consent notice alert popup "
+         "modal overlay newsletter subscribe signup login sidebar sidenav nav navbar navigation menu breadcrumb pagination "
+         "pager toc header masthead footer contentinfo complementary comment reply replies respond disqus discussion share "
+         "sharing social related recommended widget toolbar search form copyright").split()
 INLINE = ("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp "
           "small span strike strong sub sup time tt u var wbr").split()
 VOID = "area base br col embed hr img input link meta param source track wbr".split()
@@ -43,16 +44,16 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"
                    r"([^<]+|<)", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORDS = re.compile("[a-z]+")
-EXACT = set(" ".join(m for m in MARKS if len(m) < 5).split())
-BEGINS = tuple(m for m in MARKS if len(m) >= 5)
+MARKED = {*MARKS, *(f"{name}s" for name in MARKS)}
 MOST_REPEATED = 3
+LONGEST_LIST = 1000  # characters of a repeated part's texts; longer ones count as a slot
 PAGES_AT_ONCE = 50
 
 
 def is_marked(attributes: str) -> bool:
     """Whether class, id or role names an element that is not part of an article."""
     names = " ".join("".join(found) for found in NAMED.findall(attributes)).lower()
-    return any(word in EXACT or word.startswith(BEGINS) for word in WORDS.findall(names))
+    return not MARKED.isdisjoint(WORDS.findall(names))
 
 
 def read_page(html: str | None) -> tuple[list, list[tuple[str, str, bool]]]:
@@ -115,18 +116,24 @@ def quantifier(one: str, other: str) -> str:
     return "*" if "*" in both or {"?", "+"} <= both else "".join(both)
 
 
-def merged(one: list, other: list) -> list:
-    """One node that stands for two of the same name."""
-    return [one[0], quantifier(one[1], other[1]), one[2] if one[2] == other[2] else None, aligned(one[3], other[3])]
+def merged(one: list, other: list, repeated: bool = False) -> list:
+    """One node that stands for two of the same name, on two pages or ``repeated`` on one.
+
+    Repeated short texts, such as the entries of a menu, stay fixed as a list of lines.
+    """
+    fixed = one[2] if one[2] == other[2] else None
+    if repeated and one[2] and other[2] and len(one[2]) + len(other[2]) <= LONGEST_LIST:
+        fixed = "\n".join(dict.fromkeys((*one[2].split("\n"), *other[2].split("\n"))))
+    return [one[0], quantifier(one[1], other[1]), fixed, aligned(one[3], other[3], repeated)]
 
 
-def aligned(left: list, right: list) -> list:
+def aligned(left: list, right: list, repeated: bool = False) -> list:
     """Children of two nodes in one list; those without a partner become optional."""
     names = [node[0] for node in left], [node[0] for node in right]
     out = []
     for kind, a, b, c, d in SequenceMatcher(None, *names, autojunk=False).get_opcodes():
         if kind == "equal":
-            out += map(merged, left[a:b], right[c:d])
+            out += [merged(one, other, repeated) for one, other in zip(left[a:b], right[c:d])]
         else:
             out += [[name, quantifier(mark, "?"), fixed, inner] for name, mark, fixed, inner in left[a:b] + right[c:d]]
     return folded(out)
@@ -140,7 +147,7 @@ def folded(nodes: list) -> list:
             group, end = nodes[at:at + width], at + width
             names = [node[0] for node in group]
             while len(group) == width and [node[0] for node in nodes[end:end + width]] == names:
-                group = list(map(merged, group, nodes[end:end + width]))
+                group = [merged(one, other, True) for one, other in zip(group, nodes[end:end + width])]
                 end += width
             if end == at + width or len(group) < width:
                 out.append(nodes[at])
@@ -173,7 +180,7 @@ def template_texts(node: list, path: str = "") -> Iterator[str]:
     if mark in ("?", "*"):
         return
     if name == "#" and fixed is not None:
-        yield f"{path} {fixed}"
+        yield from (f"{path} {text}" for text in fixed.split("\n"))
     for child in children:
         yield from template_texts(child, path if child[0][0] in "(#" else f"{path}/{child[0]}")
 
@@ -189,7 +196,7 @@ def host_of(url: Column) -> Column:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, ``pages`` and ``wrapper`` (as JSON) of every host, from ``url`` and ``html`` of all pages.
+    """``host``, ``trees`` (how many different pages) and ``wrapper`` (as JSON) of every host, from ``url`` and ``html``.
 
     Pages are aligned in groups of about :data:`PAGES_AT_ONCE`, the groups' wrappers in
     groups again, until one is left; so a host with a third of all pages is spread over
@@ -201,26 +208,25 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     def align(group: pd.DataFrame) -> pd.DataFrame:
         one = reduce(merged, map(json.loads, sorted(group["wrapper"])))
-        return pd.DataFrame({"host": group["host"][:1], "pages": [group["pages"].sum()], "wrapper": [json.dumps(one)]})
+        return pd.DataFrame({"host": group["host"][:1], "trees": [group["trees"].sum()], "wrapper": [json.dumps(one)]})
 
     level = (pages.select(host_of(F.col("url")).alias("host"), tree("html").alias("wrapper"))
-             .groupBy("host", "wrapper").agg(F.count("*").alias("pages")).select("host", "pages", "wrapper"))
+             .distinct().select("host", F.lit(1).cast("long").alias("trees"), "wrapper"))
     level = stored(level, "page_trees")
     while most := level.groupBy("host").count().agg(F.max("count")).first()[0]:
         if most == 1:
             break
         groups = level.groupBy("host").agg(F.ceil(F.count("*") / PAGES_AT_ONCE).alias("groups"))
-        level = stored(level.join(groups, "host")
-                       .groupBy("host", F.pmod(F.xxhash64("wrapper"), "groups").alias("part"))
-                       .applyInPandas(align, level.schema), "wrappers")
+        parts = level.join(groups, "host").withColumn("part", F.pmod(F.xxhash64("wrapper"), "groups"))
+        level = stored(parts.repartition("host", "part").groupBy("host", "part").applyInPandas(align, level.schema), "wrappers")
     return level
 
 
-def main_texts(pages: DataFrame, wrappers: DataFrame, fewest_pages: int = 10) -> DataFrame:
+def main_texts(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of every page; empty for null or text-free pages.
 
-    A host's fixed texts are left out only if its wrapper covers at least ``fewest_pages``
-    different pages and has slots, so copies of one page keep their text.
+    Nothing in an article element counts as template.  A wrapper made from a single page, or
+    copies of it, tells no template.
     """
     @F.pandas_udf("array<string>")
     def template(found: pd.Series) -> pd.Series:
@@ -235,10 +241,10 @@ def main_texts(pages: DataFrame, wrappers: DataFrame, fewest_pages: int = 10) ->
             known = set(texts) if texts is not None else set()
             article = any(inside for _, _, inside in blocks)
             out.append(" ".join(text for path, text, inside in blocks
-                                if inside == article and f"{path} {text}" not in known))
+                                if inside or not (article or f"{path} {text}" in known)))
         return pd.Series(out, dtype=object)
 
-    fixed = stored(wrappers.where(F.col("pages") >= fewest_pages)
+    fixed = stored(wrappers.where("trees > 1")
                    .select("host", template("wrapper").alias("fixed")), "templates")
     return (pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host")).join(fixed, "host", "left")
             .select("page_id", "url", extract("html", "fixed").alias("text")))

@@ -70,12 +70,34 @@ def test_wrapper_extracts_the_article(spark):
     pages = spark.createDataFrame([*rows, (98, None, None, 1), (99, "x", "plain  text", 1)],
                                   "page_id long, url string, html string, text int")
     wrappers = html_pages.infer_wrappers(pages)
-    assert wrappers.where("host = 'h.example'").first()["pages"] == 30
+    assert wrappers.where("host = 'h.example'").first()["trees"] == 30
     found = {r["page_id"]: r["text"] for r in html_pages.main_texts(pages, wrappers).collect()}
     assert found[7] == f"T7 & co First bold {words(7, 5)}" and found[98] == "" and found[99] == "plain text"
     assert html_pages.infer_wrappers(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("pages", [1, 2, 12])
+def test_the_whole_article_stays_however_many_pages_there_are(spark, pages):
+    page = ('<nav>Menu</nav><article><h2>Conclusion</h2><section class="commentary"><p>{}</section>'
+            '<div class="legal-analysis">Same everywhere</div><div class="ad-box">Buy</div></article>')
+    rows = [(k, "http://a.example/", page.format(words(k, 9))) for k in range(pages)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = html_pages.main_texts(table, html_pages.infer_wrappers(table)).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {
+        k: f"Conclusion {words(k, 9)} Same everywhere" for k in range(pages)}
+
+
+def test_wrapper_finds_the_text_where_no_tag_names_it(spark):
+    page = ('<div><ul><li>Home<li>News<li>Contact</ul></div><h3>The Daily</h3><table><tr><td><h1>{}</h1>{}</table>'
+            '<div>All rights reserved</div>')
+    rows = [(k, "http://b.example/", page.format(words(k, 3), "".join(f"<p>{words(100 * k + n, 20)}" for n in range(k % 4 + 1))))
+            for k in range(60)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = html_pages.main_texts(table, html_pages.infer_wrappers(table)).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {
+        k: " ".join([words(k, 3), *(words(100 * k + n, 20) for n in range(k % 4 + 1))]) for k in range(60)}
+
+
 def test_mix_takes_exact_quotas_and_repeats(docs, texts):
     sized = mixing.sized_documents(docs, (5, 2, 1), 1.5, 2.0)
     pieces = mixing.mixed_pieces(sized, block_words=64, shards=4)
