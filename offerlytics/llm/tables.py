@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from offerlytics.session import work_path
 
 ROWS_PER_BATCH = 1000
+BYTES_PER_BATCH = 4 << 20
 MARKS = 1 << 25  # bits, 4 MB
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Have Spark hand rows to Python in batches of at most :data:`ROWS_PER_BATCH`.
+    """Have Spark hand rows to Python in batches of at most :data:`ROWS_PER_BATCH` and :data:`BYTES_PER_BATCH`.
 
-    A batch of long texts then fits into a worker's memory.
+    A batch of long texts then fits into a worker's memory; a longer text comes alone.
     """
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(setting)) <= ROWS_PER_BATCH:
         spark.conf.set(setting, str(ROWS_PER_BATCH))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES_PER_BATCH))
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
