@@ -33,6 +33,7 @@ from offerlytics.llm.tables import stored
 
 LENGTH = 400
 ROWS_PER_BUCKET = 500_000
+FREQUENT = 1000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE = mix(np.arange(1000, 1256, dtype=np.uint64) * _FACTOR)
@@ -137,6 +138,18 @@ def repeated_suffixes(suffixes: DataFrame) -> DataFrame:
             .unionByName(edges.where("not repeated").join(across, ["lead", "digest"]).select("doc_id", "start")))
 
 
+def with_kinds(rows: DataFrame, kinds: DataFrame, keys: list[str], total: int) -> DataFrame:
+    """Inner join of stored ``rows`` with stored ``kinds``, which has one row for each value of ``keys`` and its number of ``rows``.
+
+    Kinds with more than one in :data:`FREQUENT` of all ``total`` rows, fewer than that many, are
+    sent to every task, so that no task gets all rows of a frequent one.
+    """
+    often = F.col("rows") * FREQUENT > total
+    frequent, others = (kinds.where(chosen).drop("rows") for chosen in (often, ~often))
+    return (rows.join(F.broadcast(frequent), keys)
+            .unionByName(rows.join(F.broadcast(frequent.select(keys)), keys, "left_anti").join(others, keys)))
+
+
 def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id`` with ``first`` and ``last``: every passage that starts between them occurs more than once."""
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -150,16 +163,17 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     sampled = stored(docs.select("doc_id", "text").mapInPandas(
         sample, "doc_id long, anchor long, region long, first int, last int"), "regions")
+    total = sampled.count()
     anchors = (sampled.groupBy("anchor").agg(F.count("*").alias("rows"), F.min("region").alias("low"),
                                              F.max("region").alias("high")).where("rows > 1")
-               .select("anchor", (F.col("low") != F.col("high")).alias("differ")))
-    shared = stored(sampled.join(anchors, "anchor"), "shared_regions")
+               .select("anchor", "rows", (F.col("low") != F.col("high")).alias("differ")))
+    shared = stored(with_kinds(sampled, stored(anchors, "anchors"), ["anchor"], total), "shared_regions")
     whole = shared.where("not differ").select("doc_id", "first", "last")
     kinds = (shared.where("differ").groupBy("anchor", "region")
              .agg(F.count("*").alias("rows"), F.min(F.struct("doc_id", "first", "last")).alias("one")))
     kinds = stored(kinds, "differing_regions")
-    equal = (shared.where("differ").join(kinds.where("rows > 1").select("anchor", "region"), ["anchor", "region"])
-             .select("doc_id", "first", "last"))
+    equal = with_kinds(shared.where("differ"), kinds.where("rows > 1").select("anchor", "region", "rows"),
+                       ["anchor", "region"], total).select("doc_id", "first", "last")
     parts = kinds.groupBy("one.doc_id").agg(F.collect_list(F.struct("one.first", "one.last")).alias("parts"))
 
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
