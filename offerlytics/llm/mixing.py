@@ -164,10 +164,11 @@ def mixed_pieces(sized: DataFrame, block_words: int = BLOCK_WORDS, shards: int =
 
 
 def taken_words(sized: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Per document its ``size``, ``source_size``, ``target`` (of its source) and the words ``taken``."""
-    taken = pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    """Per document its ``size``, ``source_size``, ``target`` (of its source), the words ``taken`` and the ``shards`` they go to."""
+    taken = pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"), F.sort_array(F.collect_set("shard")).alias("shards"))
     return (sized.join(taken, "doc_id", "left")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+                    F.coalesce("shards", F.array().cast("array<int>")).alias("shards")))
 
 
 def mixed_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
