@@ -5,6 +5,9 @@ inside its words, hashed into a fixed number of buckets.  Besides one weight per
 term the machine learns a short vector per term; the products of these vectors
 weigh pairs of terms that occur together, such as an insult with the mention of
 a group, which single weights cannot express.
+
+Training has two turns: first the terms that tell something alone, then, with their
+weights held, the factors of all frequent terms.
 """
 
 from __future__ import annotations
@@ -71,12 +74,37 @@ def telling_terms(rows: list[np.ndarray], toxic: np.ndarray, least_rows: int, le
     return (total >= least_rows) & (gap >= least_gap)
 
 
+def descend(model: ToxicityModel, rows: list[np.ndarray], toxic: np.ndarray, singles: bool, epochs: int, rate: float,
+            penalty: float, rng: np.random.Generator) -> None:
+    """Minimise the logistic loss with adaptive gradient steps, row by row in shuffled order.
+
+    The factors of the rows' terms always change; the offset and single weights only with ``singles``.
+    """
+    seen, seen_factors, seen_offset = np.full(BUCKETS, 1e-2), np.full((BUCKETS, FACTORS), 1e-2), 1e-2
+    for _ in range(epochs):
+        for k in rng.permutation(len(rows)):
+            found = rows[k]
+            vectors = model.factors[found]
+            total = vectors.sum(0)
+            slope = 1 / (1 + np.exp(-np.clip(model.margin(found), -30, 30))) - toxic[k]
+            step = slope * (total - vectors) + penalty * vectors
+            seen_factors[found] += step ** 2
+            model.factors[found] -= rate / 5 * step / np.sqrt(seen_factors[found])
+            if singles:
+                step = slope + penalty * model.weights[found]
+                seen[found] += step ** 2
+                model.weights[found] -= rate * step / np.sqrt(seen[found])
+                seen_offset += slope ** 2
+                model.offset -= rate * slope / np.sqrt(seen_offset)
+
+
 def fit(rows: list[np.ndarray], toxic: np.ndarray, epochs: int = 10, rate: float = 0.05, penalty: float = 1e-4,
-        least_rows: int = 5, least_gap: float = 4.0, seed: int = 7) -> ToxicityModel:
-    """Minimise the logistic loss with adaptive gradient steps, row by row in a fixed shuffled order.
+        least_rows: int = 5, least_gap: float = 4.0, least_pair_rows: int = 20, seed: int = 7) -> ToxicityModel:
+    """Learn from the terms of each row and whether it is toxic (0 or 1).
 
     Terms that :func:`telling_terms` leaves out keep a weight of zero, so that a long text
-    does not gather noise from its many ordinary terms.
+    does not gather noise from its many ordinary terms.  Every term in ``least_pair_rows``
+    rows has factors, so a pair is learned even if both of its terms are as common in clean texts.
 
     With fewer than two classes the model gives every text the share of toxic rows.
     """
@@ -87,26 +115,14 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, epochs: int = 10, rate: float
     if len(set(toxic.tolist())) < 2:
         model.factors[:] = 0
         return model
-    kept = telling_terms(rows, toxic, least_rows, least_gap)
-    model.factors[~kept] = 0
-    rows = [row[kept[row]] for row in rows]
-    seen, seen_factors, seen_offset = np.full(BUCKETS, 1e-2), np.full((BUCKETS, FACTORS), 1e-2), 1e-2
-    for _ in range(epochs):
-        for k in rng.permutation(len(rows)):
-            found = rows[k]
-            vectors = model.factors[found]
-            total = vectors.sum(0)
-            margin = (model.offset + model.weights[found].sum()
-                      + (total ** 2 - (vectors ** 2).sum(0)).sum() / 2)
-            slope = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic[k]
-            step = slope + penalty * model.weights[found]
-            seen[found] += step ** 2
-            model.weights[found] -= rate * step / np.sqrt(seen[found])
-            step = slope * (total - vectors) + penalty * vectors
-            seen_factors[found] += step ** 2
-            model.factors[found] -= rate / 5 * step / np.sqrt(seen_factors[found])
-            seen_offset += slope ** 2
-            model.offset -= rate * slope / np.sqrt(seen_offset)
+    telling = telling_terms(rows, toxic, least_rows, least_gap)
+    frequent = telling_terms(rows, toxic, least_pair_rows, 0.0) & ~telling
+    later = model.factors[frequent]
+    model.factors[~telling] = 0
+    descend(model, [row[telling[row]] for row in rows], toxic, True, epochs, rate, penalty, rng)
+    model.factors[frequent] = later
+    paired = telling | frequent
+    descend(model, [row[paired[row]] for row in rows], toxic, False, epochs, rate, penalty, rng)
     return model
 
 

@@ -113,6 +113,7 @@ def test_mix_takes_exact_quotas_and_repeats(docs, texts):
     assert mixed.columns == docs.columns
     assert mixed.select(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(taken.values())
     order, shards = [r["doc_id"] for r in mixed.collect()], {}
+    assert {(r["doc_id"], k) for r in rows for k in r["shards"]} == {(r["doc_id"], r["shard"]) for r in pieces.collect()}
     for r in pieces.groupBy("shard", "doc_id", "round").agg(F.min("place").alias("place")).orderBy("place").collect():
         shards.setdefault(r["shard"], []).append(r["doc_id"])
     assert len(order) == sum(map(len, shards.values())) and len(shards) == 4
@@ -184,6 +185,15 @@ def test_repeated_passages_equal_brute_force(docs, texts):
         assert row["kept"] == bytes(b for b, out in zip(text, gone) if not out) and row["n_removed"] == gone.sum()
 
 
+def test_frequent_kinds_join_like_others(spark):
+    rows = suffixes.stored(spark.createDataFrame([(k % 3 if k < 3000 else k, k) for k in range(5000)], "key long, n long"), "test_rows")
+    kinds = suffixes.stored(rows.groupBy("key").agg(F.count("*").alias("rows"), F.min("n").alias("low")).where("key % 2 = 0"),
+                            "test_kinds")
+    assert kinds.where(F.col("rows") * suffixes.FREQUENT > 5000).count() == 2
+    found = suffixes.with_kinds(rows, kinds, ["key"], 5000)
+    assert sorted(found.collect()) == sorted(rows.join(kinds.drop("rows"), "key").collect())
+
+
 def test_multikey_quicksort_orders_rows():
     rows = np.random.default_rng(3).integers(0, 9, (5000, 3))
     assert (rows[suffixes.multikey_quicksort(rows)] == rows[np.lexsort(rows.T[::-1])]).all()
@@ -226,3 +236,18 @@ def test_models_learn_and_stay_defined(docs):
     good, bad, empty = judge.score(np.stack([quality.statistics(t) for t in (words(8, 80), words(8, 80).upper(), None)]))
     assert good > 0.7 > bad and 0 <= empty <= 1
     assert 0 <= quality.train(labelled.limit(0)).score(np.stack([quality.statistics("text")]))[0] <= 1
+
+
+def test_toxicity_learns_pairs_of_terms_that_tell_nothing_alone():
+    """Invented texts: each insult is toxic with one of two groups only, and all four words are as common in clean texts."""
+    def rows(seeds):
+        for k in seeds:
+            insult, group = k % 2, k // 2 % 2
+            text = words(k, 30).split()
+            text[k % 7] = ("grobian", "tolpatsch")[insult]
+            text[10 + k % 11] = ("bakers", "sailors")[group]
+            yield " ".join(text), float(insult == group)
+
+    texts, toxic = zip(*rows(range(800)))
+    model = toxicity.fit([toxicity.terms(text) for text in texts], np.array(toxic))
+    assert np.mean([(model.score(text) >= 0.5) == mark for text, mark in rows(range(1000, 1400))]) > 0.98
