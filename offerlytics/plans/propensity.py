@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlytics.plans.event_view import Campaign
-from offerlytics.session import checkpoint_root
+from offerlytics.session import materialize
 
 GENDER_LEVELS = ["M", "F", "O", "NI"]
 
@@ -78,20 +78,19 @@ def completion_propensity(campaign: Campaign, folds: int = 3, max_iter: int = 10
     """
     data = pair_features(received_pairs(campaign), campaign).withColumn(
         "_fold", F.pmod(F.xxhash64("account_id", F.lit(seed)), F.lit(folds)).cast("int"))
-    # Every fit and every scoring pass reads the pairs again: cut the lineage once,
-    # into the cluster's shared checkpoint folder.
-    checkpoint_root(data.sparkSession)
-    data = data.checkpoint()
-    stages = [
+    # Offers are numbered by the catalog, so the vectors are built once for all folds.
+    # Every fit and every scoring pass reads them again: keep them in the shared folder.
+    offers = Pipeline(stages=[
         StringIndexer(inputCol="offer_label", outputCol="_offer_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["_offer_ix"], outputCols=["_offer_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["_offer_vec", *FEATURES], outputCol="features"),
-        LogisticRegression(labelCol="label", featuresCol="features", maxIter=max_iter, regParam=reg_param,
-                           tol=tol),
-    ]
+    ]).fit(campaign.catalog.select("offer_label"))
+    assembler = VectorAssembler(inputCols=["_offer_vec", *FEATURES], outputCol="features")
+    data = materialize(assembler.transform(offers.transform(data)).select(
+        "account_id", "offer_id", "label", "_fold", "features"))
+    model = LogisticRegression(labelCol="label", featuresCol="features", maxIter=max_iter, regParam=reg_param, tol=tol)
     scored = None
     for k in range(folds):
-        fitted = Pipeline(stages=stages).fit(data.where(F.col("_fold") != k))
+        fitted = model.fit(data.where(F.col("_fold") != k))
         part = fitted.transform(data.where(F.col("_fold") == k)).select(
             "account_id", "offer_id", "label", vector_to_array("probability")[1].alias("score"))
         scored = part if scored is None else scored.unionByName(part)
