@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
-CACHED_UNITS = 300_000
+CACHED_UNITS = 100_000
+TEXTS_AT_ONCE = 50
 ENCODED = "struct<ids: array<int>, offsets: array<int>, decoded: string>"
 
 
@@ -191,6 +192,11 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
+def _lists(parts: list[np.ndarray], sizes: np.ndarray) -> pa.Array:
+    """Arrow lists of the given arrays."""
+    return pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), np.concatenate(parts))
+
+
 def encoded(text: Column, model: bytes) -> Column:
     """Struct column of a text: piece ``ids``, ``offsets`` and the ``decoded`` text.
 
@@ -201,17 +207,13 @@ def encoded(text: Column, model: bytes) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(model)
         for texts in batches:
-            ids, offsets = encoder.encode([text or "" for text in texts.to_pylist()])
-            counts = np.array([len(row) for row in ids], np.int64)
-
-            def lists(parts: list[np.ndarray], sizes: np.ndarray) -> pa.Array:
-                flat = np.concatenate(parts) if parts else np.zeros(0, np.int32)
-                return pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), flat)
-
-            yield pa.StructArray.from_arrays(
-                [lists(ids, counts), lists(offsets, counts + 1),
-                 pa.array(encoder.decode([row.tolist() for row in ids]), pa.string())],
-                names=["ids", "offsets", "decoded"])
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                ids, offsets = encoder.encode([text or "" for text in texts.slice(at, TEXTS_AT_ONCE).to_pylist()])
+                counts = np.array([len(row) for row in ids], np.int64)
+                yield pa.StructArray.from_arrays(
+                    [_lists(ids, counts), _lists(offsets, counts + 1),
+                     pa.array(encoder.decode([row.tolist() for row in ids]), pa.string())],
+                    names=["ids", "offsets", "decoded"])
 
     return encode(text)
 
