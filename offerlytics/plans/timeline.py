@@ -2,9 +2,7 @@
 
 Denominators are all customers of the view (or of the segment), not only
 those active at a time.  Times are exact values: no buckets, gap filling or
-running totals.  Segment sums are built from per-(account, time) profit sums
-joined to one profile row per account, so the busiest account contributes at
-most one row per time to the join.
+running totals.
 """
 
 from __future__ import annotations
@@ -32,9 +30,9 @@ def _sum0(c) -> F.Column:
 def account_time_profit(campaign: Campaign) -> DataFrame:
     """Profit per (account, exact time), and whether the account received an offer then.
 
-    Every timeline report derives all of its branches (sums per time, user
-    counts, segment sums, send times) from this one aggregate, so the plan
-    shuffles the event rows once and reuses that exchange in every branch.
+    The overall timelines derive all of their branches (sums per time, user
+    counts, send times) from this one aggregate, so the plan shuffles the
+    event rows once and reuses that exchange in every branch.
     """
     return campaign.events.groupBy("account_id", TIME).agg(
         _sum0(event_profit()).alias("profit"),
@@ -58,46 +56,45 @@ def profit_timeline(campaign: Campaign, base: DataFrame | None = None) -> DataFr
     return out.select(TIME, "profit", "users", safe_ratio("profit", "users").alias("profit_per_user"))
 
 
-def segment_profit_sums(campaign: Campaign, segment: str, base: DataFrame | None = None) -> DataFrame:
-    """Profit summed per exact time and non-null segment value (only combinations that occur)."""
-    base = account_time_profit(campaign) if base is None else base
-    joined = campaign.with_profile(base, [segment]).where(F.col(segment).isNotNull())
-    return joined.groupBy(TIME, segment).agg(F.sum("profit").alias("profit"))
+def segment_totals(campaign: Campaign, segment: str) -> DataFrame:
+    """Profit per exact time and segment value, and customers per segment value, in one small table.
 
-
-def segment_sizes(campaign: Campaign, segment: str, base: DataFrame | None = None) -> DataFrame:
-    """Distinct accounts of the view per non-null segment value."""
-    base = account_time_profit(campaign) if base is None else base
-    accounts = base.select("account_id").distinct()
-    joined = campaign.with_profile(accounts, [segment]).where(F.col(segment).isNotNull())
-    return joined.groupBy(segment).agg(F.count(F.lit(1)).alias("users"))
+    Rows with ``by_time`` hold the ``profit`` of a time and a segment value; the others hold the
+    ``users`` of a segment value.  Both come from one pass over the events joined to their
+    customers' profiles, so the event rows are shuffled once for it and never stored.
+    """
+    rows = campaign.with_event_profile(
+        campaign.events.select("account_id", TIME, event_profit().alias("profit")), [segment])
+    parts = rows.where(F.col(segment).isNotNull()).groupingSets(
+        [[TIME, segment], [segment, "account_id"]], TIME, segment, "account_id").agg(
+        F.sum("profit").alias("profit"), (F.grouping("account_id") == 1).alias("by_time"))
+    # a time or a customer may have come from several tasks until here; now each is one row
+    return parts.groupBy("by_time", TIME, segment).agg(F.sum("profit").alias("profit"), F.count("*").alias("users"))
 
 
-def segment_grid(campaign: Campaign, segment: str, base: DataFrame | None = None) -> DataFrame:
+def segment_grid(campaign: Campaign, segment: str) -> DataFrame:
     """Dense (time, segment) grid with summed profit and segment size, 0 where a segment has no row.
 
     Rows exist for every time having a row of non-null segment and every
     segment value of the view.  Both sides are aggregated, distinct lists
     (times and segment values), so their cross product is the grid itself.
     """
-    base = account_time_profit(campaign) if base is None else base
-    sums = segment_profit_sums(campaign, segment, base)
-    times = sums.select(TIME).distinct()
-    sizes = segment_sizes(campaign, segment, base)
-    grid = times.crossJoin(sizes)
+    totals = materialize(segment_totals(campaign, segment))
+    sums = totals.where("by_time").select(TIME, segment, "profit")
+    sizes = totals.where("not by_time").select(segment, "users")
+    grid = sums.select(TIME).distinct().crossJoin(sizes)
     return (grid.join(sums, [TIME, segment], "left")
             .select(TIME, segment, F.coalesce(F.col("profit"), F.lit(0.0)).alias("profit"), "users"))
 
 
 def segment_time_grid(campaign: Campaign) -> DataFrame:
     """Profit per time and gender, zero-filled."""
-    return segment_grid(campaign, "gender", materialize(account_time_profit(campaign))).select(TIME, "gender", "profit")
+    return segment_grid(campaign, "gender").select(TIME, "gender", "profit")
 
 
 def segment_profit_timeline(campaign: Campaign, segment: str = "tenure_years") -> DataFrame:
     """Profit per customer at each time for each segment, over the segment's own customers."""
-    grid = segment_grid(campaign, segment, materialize(account_time_profit(campaign)))
-    return grid.select(TIME, segment, safe_ratio("profit", "users").alias("profit_per_user"))
+    return segment_grid(campaign, segment).select(TIME, segment, safe_ratio("profit", "users").alias("profit_per_user"))
 
 
 def profit_timeline_report(campaign: Campaign) -> DataFrame:
