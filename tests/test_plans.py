@@ -4,8 +4,11 @@ import os
 
 import pandas as pd
 
+from pyspark.sql import functions as F
+
 from offerlytics import jobs
-from offerlytics.plans.event_view import load_campaign
+from offerlytics.plans import timeline
+from offerlytics.plans.event_view import Campaign, load_campaign
 from offerlytics.sources.tables import table_path
 from tests import built_campaign
 from tests.helpers import frame_rows, same_rows
@@ -52,3 +55,18 @@ def test_view_of_stored_tables_equals_pandas(spark, data_root):
              "credit_card_limit", "tenure_years"]
     got = load_campaign(spark, folder).view().toPandas()
     assert same_rows(frame_rows(got[names]), frame_rows(want[names])) is None
+
+
+def test_segment_timelines_store_totals_only(spark, monkeypatch):
+    """Many customers at few times: what is stored grows with times and segments, not with customers."""
+    kept = []
+    monkeypatch.setattr(timeline, "materialize", lambda df: kept.append(df) or df)
+    # made-up customers, each with a purchase of 100 at one of two times
+    ids = spark.range(400).select(F.col("id").cast("string").alias("account_id"), (F.col("id") % 2).cast("double").alias("time_since_test_start"),
+                                  F.lit(100.0).alias("amount"), F.lit(0.0).alias("reward"))
+    people = ids.select("account_id", F.when(F.col("account_id") < "5", "F").otherwise("M").alias("gender"))
+    got = timeline.segment_grid(Campaign(ids, people, None), "gender").collect()
+    women = sum(str(n) < "5" for n in range(400))
+    assert {r["gender"]: r["users"] for r in got} == {"F": women, "M": 400 - women}
+    assert len(got) == 4 and abs(sum(r["profit"] for r in got) - 400 * 12) < 1e-6
+    assert [df.count() for df in kept] == [2 * 2 + 2]
