@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerlytics.functions.columns import event_profit, normalize_event, safe_ratio
-from offerlytics.operators.upsert import read_if_exists, spread_by, touched_partitions
-from offerlytics.plans.event_view import first_arrivals
+from offerlytics.operators.dedupe import one_per_key_by_block
+from offerlytics.operators.upsert import read_if_exists, touched_partitions
 from offerlytics.sources import schemas
 
 BLOCK_SIZE = 1_000_000  # event ids per stored block
@@ -66,7 +66,7 @@ def run_available(stream: DataFrame, checkpoint: str, handler: Callable[[DataFra
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
-    (spread_by(df, partition_cols[0]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
@@ -76,15 +76,16 @@ def store_new_events(batch: DataFrame, batch_id: int, path: str, block_size: int
     Rows keep all raw columns; an event is represented by its earliest record.
     """
     spark = batch.sparkSession
-    first = first_arrivals(batch).select(
+    rows = batch.select(
         *EVENT_COLUMNS,
         F.floor(F.col("event_id") / F.lit(block_size)).cast("long").alias("event_block"),
         F.lit(batch_id).cast("long").alias("batch_id"))
-    stored = read_if_exists(spark, path, first.schema)
+    stored = read_if_exists(spark, path, rows.schema)
     if stored is not None:
-        seen = (touched_partitions(stored, first, "event_block")
+        seen = (touched_partitions(stored, rows, "event_block")
                 .where(F.col("batch_id") < batch_id).select("event_id"))
-        first = first.join(seen, "event_id", "left_anti")
+        rows = rows.join(seen, "event_id", "left_anti")
+    first = one_per_key_by_block(rows, "event_id", "ingested_at", "event_block")
     _overwrite_partitions(first, path, "event_block", "batch_id")
     return spark.read.schema(first.schema).parquet(path).where(F.col("batch_id") == batch_id)
 
@@ -104,7 +105,8 @@ def with_new_accounts(stream: DataFrame) -> DataFrame:
 
 
 def _write_batch_result(df: DataFrame, batch_id: int, path: str) -> None:
-    _overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path, "batch_id")
+    # a result is small next to its events: one row per time or per offer and stage
+    _overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1), path, "batch_id")
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from offerlytics import jobs
+from offerlytics.operators.dedupe import one_per_key_by_block
 from offerlytics.plans import timeline
 from offerlytics.plans.event_view import Campaign, load_campaign
 from offerlytics.sources.tables import table_path
@@ -70,3 +71,12 @@ def test_segment_timelines_store_totals_only(spark, monkeypatch):
     assert {r["gender"]: r["users"] for r in got} == {"F": women, "M": 400 - women}
     assert len(got) == 4 and abs(sum(r["profit"] for r in got) - 400 * 12) < 1e-6
     assert [df.count() for df in kept] == [2 * 2 + 2]
+
+
+def test_rows_for_blocks_are_shuffled_once(spark, scratch):
+    rows = spark.range(3000).selectExpr("id % 1000 AS k", "id AS t", "id % 1000 DIV 100 AS part")
+    first = one_per_key_by_block(rows, "k", "t", "part")
+    assert _plan(first).count("Exchange") == 1
+    first.write.partitionBy("part").parquet(f"{scratch}/table")
+    assert spark.read.parquet(f"{scratch}/table").agg(F.count("*"), F.sum("t")).first()[:] == (1000, sum(range(1000)))
+    assert max(len([f for f in files if f.endswith(".parquet")]) for _, _, files in os.walk(f"{scratch}/table")) <= 8
