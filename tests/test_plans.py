@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from offerlytics import jobs
 from offerlytics.operators.dedupe import one_per_key_by_block
-from offerlytics.plans import timeline
+from offerlytics.plans import stored, timeline
 from offerlytics.plans.event_view import Campaign, load_campaign
 from offerlytics.sources.tables import table_path
-from tests import built_campaign
+from tests import built_campaign, fixture_data
 from tests.helpers import frame_rows, same_rows
 
 
@@ -80,3 +80,13 @@ def test_rows_for_blocks_are_shuffled_once(spark, scratch):
     first.write.partitionBy("part").parquet(f"{scratch}/table")
     assert spark.read.parquet(f"{scratch}/table").agg(F.count("*"), F.sum("t")).first()[:] == (1000, sum(range(1000)))
     assert max(len([f for f in files if f.endswith(".parquet")]) for _, _, files in os.walk(f"{scratch}/table")) <= 8
+
+
+def test_merge_leaves_repeated_records_to_the_upsert(spark, scratch, monkeypatch):
+    """The batch is not sorted and shuffled by event before the upsert does so with the stored rows."""
+    seen = []
+    upsert = stored.upsert
+    monkeypatch.setattr(stored, "upsert", lambda rows, *args, **named: seen.append(_plan(rows)) or upsert(rows, *args, **named))
+    tables = fixture_data.raw_events(spark, copies=(3, 9)), fixture_data.raw_profiles(spark), fixture_data.catalog(spark)
+    assert stored.merge_event_view(*tables, f"{scratch}/view").count() == len(fixture_data.EVENTS)
+    assert "hashpartitioning(event_id" not in seen[0]
