@@ -304,20 +304,18 @@ def offer_influenced_spend(campaign: Campaign) -> DataFrame:
     used = materialize(campaign.events.where(
         F.col("event").isin("offer_received", "offer_viewed", "transaction")).select(
         "account_id", "offer_id", "event", TIME, "amount"))
-    windows = materialize(viewed_offer_windows(campaign, used).withColumn(
-        "interval_id", F.concat_ws("|", "account_id", "offer_id", F.col("_grp").cast("string"))))
+    windows = materialize(viewed_offer_windows(campaign, used).where(F.col("account_id").isNotNull()).drop("_grp"))
     tx = used.where(F.col("event") == "transaction").select(
         "account_id", TIME, F.col("amount").alias("spend"), F.lit(1.0).alias("transactions"))
-    sums = interval_sums(tx, windows, ["account_id"], TIME, ["spend", "transactions"])
-    per_account = windows.join(sums, "interval_id").groupBy("offer_id", "account_id").agg(
-        F.sum("receipts").alias("receipts"), F.sum("transactions").alias("transactions"),
-        F.sum("spend").alias("spend"))
+    # one row per account and offer, over all windows of the two
+    per_account = interval_sums(tx, windows, ["account_id"], TIME, ["spend", "transactions"], interval_id="offer_id")
+    receipts = windows.groupBy("offer_id").agg(F.sum("receipts").alias("viewed_receipts"))
     per_offer = per_account.groupBy("offer_id").agg(
-        F.sum("receipts").alias("viewed_receipts"),
         F.sum("transactions").cast("long").alias("transactions"),
         F.sum("spend").alias("spend"),
         F.count(F.when(F.col("transactions") > 0, 1)).alias("accounts"))
-    out = campaign.catalog.select("offer_id", "offer_label").join(per_offer, "offer_id", "left")
+    out = campaign.catalog.select("offer_id", "offer_label").join(receipts, "offer_id", "left").join(
+        per_offer, "offer_id", "left")
     zero = F.lit(0).cast("long")
     return out.select("offer_id", "offer_label",
                       F.coalesce("viewed_receipts", zero).alias("viewed_receipts"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from offerlytics import jobs
 from offerlytics.operators.dedupe import one_per_key_by_block
+from offerlytics.operators.intervals import interval_sums
 from offerlytics.plans import stored, timeline
 from offerlytics.plans.event_view import Campaign, load_campaign
 from offerlytics.sources.tables import table_path
@@ -90,3 +91,12 @@ def test_merge_leaves_repeated_records_to_the_upsert(spark, scratch, monkeypatch
     tables = fixture_data.raw_events(spark, copies=(3, 9)), fixture_data.raw_profiles(spark), fixture_data.catalog(spark)
     assert stored.merge_event_view(*tables, f"{scratch}/view").count() == len(fixture_data.EVENTS)
     assert "hashpartitioning(event_id" not in seen[0]
+
+
+def test_interval_sums_shuffle_the_points_once(spark):
+    points = spark.createDataFrame([("k", 1.0, 5.0), ("k", 30.0, 7.0), ("k", 60.0, 1.0)], "key string, t double, v double")
+    spans = spark.createDataFrame([("k", "a", 0.0, 1.0), ("k", "a", 20.0, 40.0), ("k", "b", 50.0, 55.0)],
+                                  "key string, interval_id string, start double, end double")
+    got = interval_sums(points, spans, ["key"], "t", ["v"])
+    assert _plan(got).count("Exchange hashpartitioning") == 2  # the points and markers, then markers and totals of blocks
+    assert {(r["key"], r["interval_id"]): r["v"] for r in got.collect()} == {("k", "a"): 12.0, ("k", "b"): 0.0}
