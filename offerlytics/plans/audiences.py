@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from offerlytics.functions.columns import round6
 from offerlytics.operators.differences import RESULT, anova, chi_square, kruskal_wallis
-from offerlytics.plans.accounts import positive_limit_accounts
 from offerlytics.plans.event_view import Campaign
 from offerlytics.session import materialize
 from offerlytics.sources import schemas
@@ -21,12 +20,16 @@ def audience_difference_tests(campaign: Campaign) -> DataFrame:
     Accounts with a known positive credit limit count for the cohorts; rows of unknown gender,
     offer or cohort drop.  P-values are rounded to nine decimals.
     """
-    staged = campaign.events.where(F.col("event").isin(*schemas.OFFER_STAGES) & F.col("offer_label").isNotNull())
-    per_account = staged.groupBy("account_id", "event", "offer_label").agg(F.count("*").alias("rows"))
-    counts = materialize(campaign.with_profile(per_account, ["gender"]).groupBy("event", "offer_label", "gender")
-                         .agg(F.sum("rows").alias("rows")))
-    accounts = materialize(positive_limit_accounts(campaign).select(
-        round6("amount").alias("spend"), F.col("credit_card_limit").alias("limit"), "tenure_years"))
+    attributes = ["gender", "credit_card_limit", "tenure_years"]
+    rows = campaign.with_event_profile(campaign.events.select("account_id", "event", "offer_label", "amount"), attributes)
+    # one pass over the events gives the counts per stage, offer and gender and the spend per account
+    totals = materialize(rows.groupingSets(
+        [["event", "offer_label", "gender"], ["account_id", "credit_card_limit", "tenure_years"]],
+        "event", "offer_label", "account_id", *attributes).agg(
+        F.count("*").alias("rows"), F.sum("amount").alias("amount"), (F.grouping("account_id") == 0).alias("per_account")))
+    counts = totals.where(~F.col("per_account") & F.col("event").isin(*schemas.OFFER_STAGES) & F.col("offer_label").isNotNull())
+    accounts = totals.where(F.col("per_account") & (F.col("credit_card_limit") > 0)).select(
+        round6("amount").alias("spend"), F.col("credit_card_limit").alias("limit"), "tenure_years")
     found = [(f"gender_by_{stage}", "chi_square", chi_square(counts.where(F.col("event") == stage), "gender", "offer_label"))
              for stage in schemas.OFFER_STAGES]
     found += [(f"{value}_by_cohort", name, test(accounts, value, "tenure_years")) for value in ("spend", "limit")

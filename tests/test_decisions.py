@@ -9,6 +9,7 @@ from offerlytics.operators.kmeans import kmeans_centres, nearest_centre
 from offerlytics.operators.stats import fit_band
 from offerlytics.plans import audiences, mix, next_offer, publication, receipts, segments
 from offerlytics.plans.event_view import campaign_from_tables
+from offerlytics.session import materialize
 from offerlytics.sources import schemas
 from tests import built_campaign, fixture_data
 from tests.helpers import rows
@@ -222,3 +223,11 @@ def test_a_failed_run_leaves_the_former_publication(spark, camp, nobody, scratch
     assert publication.read_published(spark, scratch, "labels").count() == len(built_campaign.OFFERS)
     publication.publish_reports(nobody, scratch, {"labels": labels})
     assert publication.read_published(spark, scratch, "labels").count() == 0  # empty tables are published too
+
+
+def test_audience_tests_read_the_events_once(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(audiences, "materialize", lambda df: kept.append(df) or materialize(df))
+    got = audiences.audience_difference_tests(_two_audiences(spark, 40)).collect()
+    assert len(got) == 7 and len(kept) == 1
+    assert kept[0].where("per_account").count() == 40
