@@ -10,7 +10,7 @@ from offerlytics import jobs
 from offerlytics.operators.dedupe import one_per_key_by_block
 from offerlytics.operators.intervals import interval_sums
 from offerlytics.plans import stored, timeline
-from offerlytics.plans.event_view import Campaign, load_campaign
+from offerlytics.plans.event_view import Campaign, first_arrivals, load_campaign
 from offerlytics.sources.tables import table_path
 from tests import built_campaign, fixture_data
 from tests.helpers import frame_rows, same_rows
@@ -100,3 +100,10 @@ def test_interval_sums_shuffle_the_points_once(spark):
     got = interval_sums(points, spans, ["key"], "t", ["v"])
     assert _plan(got).count("Exchange hashpartitioning") == 2  # the points and markers, then markers and totals of blocks
     assert {(r["key"], r["interval_id"]): r["v"] for r in got.collect()} == {("k", "a"): 12.0, ("k", "b"): 0.0}
+
+
+def test_event_log_is_not_sorted_before_its_shuffle(spark):
+    first = first_arrivals(fixture_data.raw_events(spark, copies=(3, 9)))
+    assert "Sort" not in _plan(first).split("Exchange hashpartitioning")[1]
+    assert first.agg(F.count("*"), F.max("ingested_at")).first()[:] == (
+        len(fixture_data.EVENTS), fixture_data.raw_events(spark).agg(F.max("ingested_at")).first()[0])
