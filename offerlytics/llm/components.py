@@ -2,37 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlytics.llm.tables import stored
 
 
+TURNS = 2  # between two stored tables
+
+
+def hung(edges: DataFrame) -> DataFrame:
+    """One turn of :func:`components`: hangs each node's larger neighbours below its smallest, then the smaller ones too.
+
+    Rows come together by node once for each half, for removing equal rows as well as for the
+    smallest neighbour.
+    """
+    least = F.min("up").over(Window.partitionBy("node"))
+    ways = F.explode(F.array(F.struct("node", "up"), F.struct(F.col("up").alias("node"), F.col("node").alias("up"))))
+    both = edges.select(ways.alias("way")).select("way.*").repartition("node").distinct()
+    large = (both.withColumn("least", F.least("node", least)).where("up > node")
+             .select(F.col("up").alias("node"), F.col("least").alias("up"), (F.col("least") != F.col("node")).alias("moved"))
+             .repartition("node").groupBy("node", "up").agg(F.max("moved").alias("moved")))
+    higher = F.col("up") != F.col("least")
+    return large.withColumn("least", least).select(
+        F.when(higher, F.col("up")).otherwise(F.col("node")).alias("node"), F.col("least").alias("up"),
+        (higher | F.col("moved")).alias("moved"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) of all nodes with links ``one``, ``other``.
 
-    Every turn hangs the larger neighbours of each node below its smallest neighbour,
-    then the smaller ones too, until each component is a star around its smallest node.
-    That takes a number of turns in the order of the logarithm of the nodes; links stay
-    in Spark, at most one per node and former link.
+    Turns go on until one has ``moved`` no link and each component is a star around its
+    smallest node.  That takes a number of turns in the order of the logarithm of the nodes;
+    links stay in Spark, at most one per former link.
     """
-    edges = (links.where("one != other").select(F.greatest("one", "other").alias("node"),
-                                                F.least("one", "other").alias("up")).distinct())
-    before = None
-    while True:
+    edges = links.where("one != other").select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("up"))
+    moved = True
+    while moved:
+        for _ in range(TURNS):
+            edges = hung(edges)
         edges = stored(edges, "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "up").cast("decimal(38,0)"))).first()
-        if now == before or not now[0]:
-            return (edges.select("node", F.col("up").alias("component"))
-                    .unionByName(edges.select(F.col("up").alias("node"), F.col("up").alias("component")).distinct()))
-        before = now
-        both = edges.unionByName(edges.select(F.col("up").alias("node"), F.col("node").alias("up")))
-        least = both.groupBy("node").agg(F.least("node", F.min("up")).alias("least"))
-        large = (both.where("up > node").join(least, "node")
-                 .select(F.col("up").alias("node"), F.col("least").alias("up")).distinct())
-        least = large.groupBy("node").agg(F.min("up").alias("least"))
-        edges = (large.join(least, "node").where("up != least").select(F.col("up").alias("node"), F.col("least").alias("up"))
-                 .unionByName(least.withColumnRenamed("least", "up")).distinct())
+        moved = edges.agg(F.max("moved")).first()[0]
+    return (edges.select("node", F.col("up").alias("component"))
+            .unionByName(edges.select(F.col("up").alias("node"), F.col("up").alias("component")).distinct()))
 
 
 def roots(parents: list[int]) -> list[int]:

@@ -61,26 +61,26 @@ def describe(docs: DataFrame, width: int) -> DataFrame:
         rows, "doc_id long, n_shingles long, low long, high long, signature binary"), "signatures")
 
 
-def neighbours(rows: pd.DataFrame, alike: int, reach: int) -> pd.DataFrame:
+def neighbours(rows: pd.DataFrame, reach: int) -> pd.DataFrame:
     """Pairs of unconnected rows, at most ``reach`` rows apart in the order of ``key``.
 
-    They share the first level and at least ``alike`` signature values.
+    They share the first level and at least as many signature values as their region's ``alike``.
     """
     values = np.frombuffer(b"".join(key[1:] for key in rows["key"]), ">u4").reshape(len(rows), VALUES)
     tree, pairs = np.array([key[0] for key in rows["key"]]), []
-    ids, group = rows["doc_id"].to_numpy(np.int64), rows["component"].to_numpy(np.int64)
+    ids, group, alike = (rows[name].to_numpy(np.int64) for name in ("doc_id", "component", "alike"))
     for step in range(1, min(reach, len(rows) - 1) + 1):
         near = (tree[step:] == tree[:-step]) & (group[step:] != group[:-step])
         at = np.flatnonzero(near)
         same = values[at + step] == values[at]
-        at = at[same[:, :DEPTH].all(1) & (same.sum(1) >= alike)]
+        at = at[same[:, :DEPTH].all(1) & (same.sum(1) >= alike[at])]
         pairs.append(np.stack((ids[at], ids[at + step]), 1))
     pairs = np.concatenate([*pairs, np.zeros((0, 2), np.int64)])
     return pd.DataFrame({"one": pairs.min(1), "other": pairs.max(1)}).drop_duplicates()
 
 
-def candidates(keys: DataFrame, alike: int, reach: int) -> DataFrame:
-    """Neighbours ``one``, ``other`` in all trees, from rows of ``key``, ``doc_id`` and ``component``.
+def candidates(keys: DataFrame, reach: int) -> DataFrame:
+    """Neighbours ``one``, ``other`` in all trees, some repeated, from rows of ``key``, ``doc_id``, ``component`` and ``alike``.
 
     Spark sorts the keys over all tasks; the rows at the ends of the tasks' ranges are
     compared once more, region by region, so no neighbours are lost between tasks.
@@ -92,17 +92,18 @@ def candidates(keys: DataFrame, alike: int, reach: int) -> DataFrame:
                 if last is None:
                     yield batch[:reach].assign(one=None, other=None)
                 rows = pd.concat([last, batch]) if last is not None else batch
-                yield neighbours(rows, alike, reach).assign(key=None, doc_id=None, component=None)
+                yield neighbours(rows, reach).assign(key=None, doc_id=None, component=None, alike=None)
                 last = rows[-reach:]
         if last is not None:
             yield last.assign(one=None, other=None)
 
     found = stored(keys.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
-                   .mapInPandas(in_range, "key binary, doc_id long, component long, one long, other long"), "neighbours")
-    ends = found.where("one is null").select("key", "doc_id", "component").distinct()
+                   .mapInPandas(in_range, "key binary, doc_id long, component long, alike int, one long, other long"),
+                   "neighbours")
+    ends = found.where("one is null").select("key", "doc_id", "component", "alike")
     between = ends.groupBy(F.substring("key", 1, 1 + 4 * DEPTH)).applyInPandas(
-        lambda rows: neighbours(rows.sort_values(["key", "doc_id"]), alike, reach), "one long, other long")
-    return found.where("one is not null").select("one", "other").unionByName(between).distinct()
+        lambda rows: neighbours(rows.drop_duplicates(["key", "doc_id"]).sort_values(["key", "doc_id"]), reach), "one long, other long")
+    return found.where("one is not null").select("one", "other").unionByName(between)
 
 
 def with_component(docs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -256,17 +257,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: int = 80) -> DataFra
     rotated = F.concat(F.unhex(F.lpad(F.hex("tree"), 2, "0")), F.substring("signature", start, F.lit(4 * VALUES)),
                        F.substring("signature", F.lit(1), start - 1))
     share = least / 100
-    alike = int(VALUES * (share - 4.5 * np.sqrt(share * (1 - share) / VALUES)))
+    alike, close = (int(VALUES * (share - errors * np.sqrt(share * (1 - share) / VALUES))) for errors in (4.5, 1))
+    crowd = F.col("size") > NEIGHBOURS + 1
 
     def near(rows: DataFrame, reach: int) -> DataFrame:
-        keys = shared.join(rows, "doc_id").select(rotated.alias("key"), "doc_id", "component")
-        return candidates(keys, alike, reach)
+        # pairs of a crowded region that look less alike are left to the exact join
+        keys = shared.join(rows, "doc_id").select(rotated.alias("key"), "doc_id", "component",
+                                                  F.when(crowd, close).otherwise(alike).alias("alike"))
+        return candidates(keys, reach)
 
     signatures = kinds.select("doc_id", "signature")
-    tried = stored(near(signatures.withColumn("component", F.col("doc_id")), 1), "candidates")
+    tried = stored(near(signatures.withColumn("component", F.col("doc_id")), 1).distinct(), "candidates")
     links = confirmed(tried, docs, width, least)
     groups = components(links)
-    crowded = shared.where(F.col("size") > NEIGHBOURS + 1).select("bucket", "doc_id")
+    crowded = shared.where(crowd).select("bucket", "doc_id")
     further = near(with_component(signatures, groups), NEIGHBOURS).unionByName(
         towards_centres(crowded, links, groups, signatures, alike)).distinct().join(tried, ["one", "other"], "left_anti")
     links = confirmed(stored(further, "candidates"), docs, width, least)

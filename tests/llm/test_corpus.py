@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from offerlytics.llm import (fingerprints, html_pages, language_id, mixing, near_duplicates, quality, sentencepieces,
+from offerlytics.llm import (components, fingerprints, html_pages, language_id, mixing, near_duplicates, quality, sentencepieces,
                              suffixes, toxicity, vectors)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, ids string, size string"
@@ -173,6 +173,40 @@ def test_near_duplicates_are_complete_among_many_similar_documents(spark):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(group))
 
 
+def counted(monkeypatch, module) -> list[tuple[str, int]]:
+    """Name and number of rows of each table that ``module`` stores from now on."""
+    found, store = [], module.stored
+
+    def stored(df, name):
+        out = store(df, name)
+        found.append((name, out.count()))
+        return out
+
+    monkeypatch.setattr(module, "stored", stored)
+    return found
+
+
+def test_variants_of_one_form_are_compared_few_times(spark, monkeypatch):
+    draw, form, rows = random.Random(8), words(8, 150).split(), []
+    for variant in range(600):
+        text = list(form)
+        for place in draw.sample(range(150), 6):
+            text[place] = f"v{variant}p{place}"
+        rows.append((variant, " ".join(text)))
+    tables = counted(monkeypatch, near_duplicates)
+    near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85)
+    assert sum(count for name, count in tables if name == "candidates") < 20 * len(rows)
+
+
+def test_components_of_paths_and_stars(spark):
+    path = [(k, k + 1) for k in range(1000, 1200)]
+    links = path + [(5, k) for k in range(6, 300)] + [(299, 3), (2000, 2000), (1200, 1000), (1, 2), (2, 1)]
+    found = components.components(spark.createDataFrame(links, "one long, other long")).collect()
+    group = dict.fromkeys(range(1000, 1201), 1000) | dict.fromkeys([3, *range(5, 300)], 3) | {1: 1, 2: 1}
+    assert sorted(tuple(row) for row in found) == sorted(group.items())
+    assert not components.components(spark.createDataFrame([], "one long, other long")).count()
+
+
 def test_repeated_passages_equal_brute_force(docs, texts):
     length, raw = 60, {k: text.encode() for k, text in texts.items()}
     seen = Counter(text[k:k + length] for text in raw.values() for k in range(len(text) - length + 1))
