@@ -207,6 +207,14 @@ def test_components_of_paths_and_stars(spark):
     assert not components.components(spark.createDataFrame([], "one long, other long")).count()
 
 
+def test_starts_of_passages_are_stored_only_once_sorted(spark, monkeypatch):
+    shared, tables, store = words(9, 100), [], suffixes.stored
+    monkeypatch.setattr(suffixes, "stored", lambda df, name: tables.append(df.columns) or store(df, name))
+    rows = [(k, f"{words(100 + k, 30)} {shared[10 * k:10 * k + 90]} {words(200 + k, 30)}") for k in range(20)]
+    assert suffixes.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 60).count()
+    assert not [columns for columns in tables if "start" in columns and "repeated" not in columns]
+
+
 def test_repeated_passages_equal_brute_force(docs, texts):
     length, raw = 60, {k: text.encode() for k, text in texts.items()}
     seen = Counter(text[k:k + length] for text in raw.values() for k in range(len(text) - length + 1))
