@@ -32,7 +32,7 @@ from offerlytics.operators.upsert import read_if_exists, touched_partitions
 from offerlytics.sources import schemas
 
 BLOCK_SIZE = 1_000_000  # event ids per stored block
-ACCOUNT_PARTS = 64  # keys that the records of one account are dealt to
+ACCOUNT_BUCKETS = 64  # hash buckets of the stored account ids
 EVENT_COLUMNS = [f.name for f in schemas.EVENTS.fields]
 
 # stored results of micro-batches
@@ -90,23 +90,29 @@ def store_new_events(batch: DataFrame, batch_id: int, path: str, block_size: int
     return spark.read.schema(first.schema).parquet(path).where(F.col("batch_id") == batch_id)
 
 
-def with_new_accounts(stream: DataFrame) -> DataFrame:
-    """The records of ``stream`` and, at the first record of each account, one more row with ``new_account`` set.
+def store_new_accounts(events: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Store the accounts of ``events`` not stored by earlier micro-batches; return them.
 
-    Which accounts have been seen is Spark's keyed streaming state: a micro-batch looks up
-    the accounts of its own records only, and a restart goes on from the last finished
-    micro-batch.  The records of a busy account are dealt to ``ACCOUNT_PARTS`` keys first, so that
-    no task gets them all.
+    Equal ids are reduced before the shuffle, so a busy account costs one row per task, and only
+    the buckets that the accounts fall into are read again.
     """
-    part = F.pmod(F.xxhash64("event_id"), F.lit(ACCOUNT_PARTS)).alias("part")
-    new = stream.select("account_id", part).dropDuplicates(["account_id", "part"]).dropDuplicates(["account_id"])
-    return stream.withColumn("new_account", F.lit(False)).unionByName(
-        new.select("account_id", F.lit(True).alias("new_account")), allowMissingColumns=True)
+    spark = events.sparkSession
+    bucket = F.pmod(F.xxhash64("account_id"), F.lit(ACCOUNT_BUCKETS)).alias("account_bucket")
+    rows = events.select("account_id", bucket).distinct()
+    schema = rows.schema.add("batch_id", "long")
+    stored = read_if_exists(spark, path, schema)
+    if stored is not None:
+        seen = (touched_partitions(stored, rows, "account_bucket")
+                .where(F.col("batch_id") < batch_id).select(F.col("account_id").alias("seen_id")))
+        rows = rows.join(seen, F.col("account_id").eqNullSafe(F.col("seen_id")), "left_anti")
+    _overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")).repartition("account_bucket"),
+                          path, "account_bucket", "batch_id")
+    return spark.read.schema(schema).parquet(path).where(F.col("batch_id") == batch_id)
 
 
 def _write_batch_result(df: DataFrame, batch_id: int, path: str) -> None:
-    # a result is small next to its events: one row per time or per offer and stage
-    _overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1), path, "batch_id")
+    # a result is small next to its events: one row per time or per offer and stage; all tasks take part in making it
+    _overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")).repartition(1), path, "batch_id")
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -145,17 +151,17 @@ def profit_timeline(spark: SparkSession, source: str | tuple[str, str], home: st
     current table after every micro-batch.  The contributions are a table of at most
     (times x micro-batches) rows.
     """
-    events, sums, accounts, result = (f"{home}/{name}" for name in ("events", "profit", "accounts", "timeline"))
+    events, sums, ids, accounts, result = (
+        f"{home}/{name}" for name in ("events", "profit", "account_ids", "accounts", "timeline"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # its rows are read twice, its state looked up once
-        new = store_new_events(batch.where("not new_account"), batch_id, events)
+        new = store_new_events(batch, batch_id, events)
         contrib = new.groupBy("time_since_test_start").agg(
             F.sum(event_profit(F.coalesce("amount", F.lit(0.0)), F.coalesce("reward", F.lit(0.0))))
             .alias("profit"))
         _write_batch_result(contrib, batch_id, sums)
-        _write_batch_result(batch.where("new_account").agg(F.count("*").alias("users")), batch_id, accounts)
-        batch.unpersist()
+        joined = store_new_accounts(new, batch_id, ids)
+        _write_batch_result(joined.agg(F.count("*").alias("users")), batch_id, accounts)
         users = read_or_empty(spark, accounts, ACCOUNTS).agg(F.sum("users").alias("users"))
         per_time = (read_or_empty(spark, sums, PROFITS).groupBy("time_since_test_start")
                     .agg(F.sum("profit").alias("profit")))
@@ -163,7 +169,7 @@ def profit_timeline(spark: SparkSession, source: str | tuple[str, str], home: st
             "time_since_test_start", "profit", "users", safe_ratio("profit", "users").alias("profit_per_user"))
         _write_batch_result(now, batch_id, result)
 
-    run_available(with_new_accounts(event_stream(spark, source)), f"{home}/checkpoint", handle)
+    run_available(event_stream(spark, source), f"{home}/checkpoint", handle)
     results = read_or_empty(spark, result, TIMELINE)
     last = results.agg(F.max("batch_id").alias("batch_id"))
     return results.join(F.broadcast(last), "batch_id").drop("batch_id")

@@ -135,6 +135,16 @@ def test_timeline_stream_counts_nobody_twice(spark, scratch):
     assert same_rows(rows(got.select(want.columns)), rows(want)) is None
 
 
+def test_timeline_stream_keeps_one_row_per_account(spark, scratch):
+    """What the job remembers grows with the accounts, not with their events."""
+    raw = fixture_data.raw_events(spark, copies=(3, 12))
+    raw.coalesce(1).write.parquet(f"{scratch}/landing")
+    streams.profit_timeline(spark, f"{scratch}/landing", f"{scratch}/timeline")
+    kept = spark.read.parquet(f"{scratch}/timeline/account_ids")
+    assert kept.count() == raw.select("account_id").distinct().count() < raw.count()
+    assert not os.path.exists(f"{scratch}/timeline/checkpoint/state")
+
+
 FIELDS = {"id": "offer_id"}
 OFFERS = [{"id": "b" * 32, "offer_type": "bogo", "min_value": 12, "discount_value": 8, "duration": 5.5, "channels": ["web", "email"]},
           {"channels": ["email"], "duration": 3.0, "discount_value": 0, "min_value": 0, "offer_type": "informational", "id": "a" * 32}]
