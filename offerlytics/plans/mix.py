@@ -27,6 +27,8 @@ def rows_by_attribute(campaign: Campaign, keys: Sequence[str], attribute: str,
                       events: DataFrame | None = None) -> DataFrame:
     """Event rows counted per ``keys`` and profile ``attribute`` (nulls of the attribute kept)."""
     ev = campaign.events if events is None else events
+    if campaign.carries(attribute):
+        return ev.groupBy(*keys, attribute).agg(F.count(F.lit(1)).alias("rows"))
     per_account = ev.groupBy("account_id", *keys).agg(F.count(F.lit(1)).alias("rows"))
     joined = campaign.with_profile(per_account, [attribute])
     return joined.groupBy(*keys, attribute).agg(F.sum("rows").alias("rows"))

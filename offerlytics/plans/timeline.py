@@ -28,15 +28,12 @@ def _sum0(c) -> F.Column:
 
 
 def account_time_profit(campaign: Campaign) -> DataFrame:
-    """Profit per (account, exact time), and whether the account received an offer then.
+    """Profit per (account, exact time).
 
-    The overall timelines derive all of their branches (sums per time, user
-    counts, send times) from this one aggregate, so the plan shuffles the
-    event rows once and reuses that exchange in every branch.
+    The overall timeline derives both of its branches (sums per time, user
+    count) from this one aggregate, so the plan shuffles the event rows once.
     """
-    return campaign.events.groupBy("account_id", TIME).agg(
-        _sum0(event_profit()).alias("profit"),
-        F.max(F.col("event") == "offer_received").alias("_received"))
+    return campaign.events.groupBy("account_id", TIME).agg(_sum0(event_profit()).alias("profit"))
 
 
 def _all_users(base: DataFrame) -> DataFrame:
@@ -56,20 +53,24 @@ def profit_timeline(campaign: Campaign, base: DataFrame | None = None) -> DataFr
     return out.select(TIME, "profit", "users", safe_ratio("profit", "users").alias("profit_per_user"))
 
 
-def segment_totals(campaign: Campaign, segment: str) -> DataFrame:
+def segment_totals(campaign: Campaign, segment: str, known: bool = True) -> DataFrame:
     """Profit per exact time and segment value, and customers per segment value, in one small table.
 
-    Rows with ``by_time`` hold the ``profit`` of a time and a segment value; the others hold the
-    ``users`` of a segment value.  Both come from one pass over the events joined to their
-    customers' profiles, so the event rows are shuffled once for it and never stored.
+    Rows with ``by_time`` hold the ``profit`` of a time and a segment value and whether an offer was
+    ``sent`` then; the others hold the ``users`` of a segment value.  Both come from one pass over
+    the events with their customers' profiles, so the event rows are shuffled once for it at most
+    and never stored.  Customers without a value are left out or, unless only ``known`` values are
+    asked for, form a segment of their own, null.
     """
-    rows = campaign.with_event_profile(
-        campaign.events.select("account_id", TIME, event_profit().alias("profit")), [segment])
-    parts = rows.where(F.col(segment).isNotNull()).groupingSets(
-        [[TIME, segment], [segment, "account_id"]], TIME, segment, "account_id").agg(
-        F.sum("profit").alias("profit"), (F.grouping("account_id") == 1).alias("by_time"))
+    rows = campaign.profiled_events(segment, "account_id", TIME, event_profit().alias("profit"),
+                                    (F.col("event") == "offer_received").alias("sent"))
+    if known:
+        rows = rows.where(F.col(segment).isNotNull())
+    parts = rows.groupingSets([[TIME, segment], [segment, "account_id"]], TIME, segment, "account_id").agg(
+        F.sum("profit").alias("profit"), F.max("sent").alias("sent"), (F.grouping("account_id") == 1).alias("by_time"))
     # a time or a customer may have come from several tasks until here; now each is one row
-    return parts.groupBy("by_time", TIME, segment).agg(F.sum("profit").alias("profit"), F.count("*").alias("users"))
+    return parts.groupBy("by_time", TIME, segment).agg(
+        F.sum("profit").alias("profit"), F.max("sent").alias("sent"), F.count("*").alias("users"))
 
 
 def segment_grid(campaign: Campaign, segment: str) -> DataFrame:
@@ -79,7 +80,7 @@ def segment_grid(campaign: Campaign, segment: str) -> DataFrame:
     segment value of the view.  Both sides are aggregated, distinct lists
     (times and segment values), so their cross product is the grid itself.
     """
-    totals = materialize(segment_totals(campaign, segment))
+    totals = materialize(segment_totals(campaign, segment).drop("sent"))
     sums = totals.where("by_time").select(TIME, segment, "profit")
     sizes = totals.where("not by_time").select(segment, "users")
     grid = sums.select(TIME).distinct().crossJoin(sizes)
@@ -100,24 +101,18 @@ def segment_profit_timeline(campaign: Campaign, segment: str = "tenure_years") -
 def profit_timeline_report(campaign: Campaign) -> DataFrame:
     """Overall and per-gender profit per customer at each time, flagging offer send times.
 
-    The per-(account, time) aggregate is joined to each account's gender once;
-    one ``rollup(time, gender)`` then gives the overall sums, the per-gender
-    sums and the send-time flag, and one ``rollup(gender)`` over the distinct
-    accounts gives every denominator.
+    Everything comes from the stored totals per time and gender and the customers per gender.
     """
-    base = materialize(campaign.with_profile(account_time_profit(campaign), ["gender"]))
-    sums = base.rollup(TIME, "gender").agg(
-        F.sum("profit").alias("profit"), F.max("_received").alias("_sent"),
-        F.grouping_id(TIME, "gender").alias("_level"))
-    users = base.select("account_id", "gender").distinct().rollup("gender").agg(
-        F.count(F.lit(1)).alias("users"), F.grouping("gender").alias("_all"))
-    total_users = users.where("_all = 1").select("users")
-    overall = sums.where("_level = 1").crossJoin(F.broadcast(total_users)).select(
+    totals = materialize(segment_totals(campaign, "gender", known=False))
+    sums = totals.where("by_time").select(TIME, "gender", "profit", "sent")
+    users = totals.where("not by_time").select("gender", "users")
+    overall = sums.groupBy(TIME).agg(F.sum("profit").alias("profit"), F.max("sent").alias("sent")).crossJoin(
+        F.broadcast(users.agg(F.sum("users").alias("users")))).select(
         TIME, F.lit("overall").alias("scope"), F.lit(None).cast("string").alias("gender"),
         safe_ratio("profit", "users").alias("profit_per_user"),
-        F.coalesce(F.col("_sent"), F.lit(False)).alias("is_campaign_time"))
-    per_gender = sums.where((F.col("_level") == 0) & F.col("gender").isNotNull())
-    sizes = users.where((F.col("_all") == 0) & F.col("gender").isNotNull()).select("gender", "users")
+        F.coalesce(F.col("sent"), F.lit(False)).alias("is_campaign_time"))
+    per_gender = sums.where(F.col("gender").isNotNull())
+    sizes = users.where(F.col("gender").isNotNull())
     # dense grid: times that have a row of known gender, by every gender of the view
     grid = per_gender.select(TIME).distinct().crossJoin(sizes)
     segment = (grid.join(per_gender.select(TIME, "gender", "profit"), [TIME, "gender"], "left")

@@ -121,6 +121,23 @@ def test_reports_over_a_stored_view_equal_reports_from_raw(spark, scratch):
         assert rows(report(stored_campaign)) == rows(report(raw_campaign))
 
 
+def test_reports_over_a_stored_view_join_no_event_rows_to_profiles(spark, scratch, monkeypatch):
+    from offerlytics.plans import accounts, event_view, mix, spend
+    from offerlytics.plans.event_view import Campaign
+
+    raw = fixture_data.campaign(spark)
+    kept = Campaign.from_view(event_view.build_event_view(raw, f"{scratch}/view"), fixture_data.catalog(spark))
+    reports = (spend.xy_relationship, timeline.profit_timeline_report, mix.offer_segment_mix, accounts.dedupe_accounts)
+    want = [rows(report(raw)) for report in reports]
+
+    def joined(*_):
+        raise AssertionError("the stored rows have their profiles already")
+
+    monkeypatch.setattr(Campaign, "with_event_profile", joined)
+    for report, expected in zip(reports, want):
+        assert same_rows(rows(report(kept)), expected) is None
+
+
 def test_timeline_stream_counts_nobody_twice(spark, scratch):
     """Files land one by one, with repeats and known accounts; the job restarts after each, and once more for nothing."""
     raw = fixture_data.raw_events(spark, copies=(3, 12)).collect()
