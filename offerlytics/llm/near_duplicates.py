@@ -254,6 +254,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: int = 80) -> DataFra
     placed = placed.select("doc_id", "tree", bucket.alias("bucket"))
     crowds = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(placed.join(crowds, "bucket"), "shared_regions")
+    # one row per document, so that its signature is joined once and not for every tree
+    places = stored(shared.groupBy("doc_id").agg(F.collect_list(F.struct("tree", "size")).alias("regions")), "places")
     rotated = F.concat(F.unhex(F.lpad(F.hex("tree"), 2, "0")), F.substring("signature", start, F.lit(4 * VALUES)),
                        F.substring("signature", F.lit(1), start - 1))
     share = least / 100
@@ -262,8 +264,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: int = 80) -> DataFra
 
     def near(rows: DataFrame, reach: int) -> DataFrame:
         # pairs of a crowded region that look less alike are left to the exact join
-        keys = shared.join(rows, "doc_id").select(rotated.alias("key"), "doc_id", "component",
-                                                  F.when(crowd, close).otherwise(alike).alias("alike"))
+        keys = places.join(rows, "doc_id").select("doc_id", "component", "signature", F.inline("regions")).select(
+            rotated.alias("key"), "doc_id", "component", F.when(crowd, close).otherwise(alike).alias("alike"))
         return candidates(keys, reach)
 
     signatures = kinds.select("doc_id", "signature")

@@ -198,6 +198,16 @@ def test_variants_of_one_form_are_compared_few_times(spark, monkeypatch):
     assert sum(count for name, count in tables if name == "candidates") < 20 * len(rows)
 
 
+def test_signatures_join_once_per_document(spark, monkeypatch):
+    """However many trees a document shares a region in, it is one row of the table that its signature is joined to."""
+    tables = counted(monkeypatch, near_duplicates)
+    common = " ".join(f"w{k}" for k in range(80))
+    rows = [(k, f"{common} end{k}") for k in range(5)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85)
+    assert {r["component_id"] for r in found.collect()} == {0}
+    assert dict(tables)["places"] == 5 < dict(tables)["shared_regions"]
+
+
 def test_components_of_paths_and_stars(spark):
     path = [(k, k + 1) for k in range(1000, 1200)]
     links = path + [(5, k) for k in range(6, 300)] + [(299, 3), (2000, 2000), (1200, 1000), (1, 2), (2, 1)]
