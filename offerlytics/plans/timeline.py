@@ -56,21 +56,22 @@ def profit_timeline(campaign: Campaign, base: DataFrame | None = None) -> DataFr
 def segment_totals(campaign: Campaign, segment: str, known: bool = True) -> DataFrame:
     """Profit per exact time and segment value, and customers per segment value, in one small table.
 
-    Rows with ``by_time`` hold the ``profit`` of a time and a segment value and whether an offer was
-    ``sent`` then; the others hold the ``users`` of a segment value.  Both come from one pass over
-    the events with their customers' profiles, so the event rows are shuffled once for it at most
-    and never stored.  Customers without a value are left out or, unless only ``known`` values are
-    asked for, form a segment of their own, null.
+    Rows with ``by_time`` hold the ``profit`` of a time and a segment value; the others hold the
+    ``users`` of a segment value.  Both come from one pass over the events with their customers'
+    profiles, so the event rows are shuffled once for it at most and never stored.  Unless only
+    ``known`` values are asked for, customers without a value form a segment of their own, null,
+    and rows ``by_time`` tell whether an offer was ``sent`` then.
     """
-    rows = campaign.profiled_events(segment, "account_id", TIME, event_profit().alias("profit"),
-                                    (F.col("event") == "offer_received").alias("sent"))
+    sent = [] if known else [(F.col("event") == "offer_received").alias("sent")]
+    any_sent = [] if known else [F.max("sent").alias("sent")]
+    rows = campaign.profiled_events(segment, "account_id", TIME, event_profit().alias("profit"), *sent)
     if known:
         rows = rows.where(F.col(segment).isNotNull())
     parts = rows.groupingSets([[TIME, segment], [segment, "account_id"]], TIME, segment, "account_id").agg(
-        F.sum("profit").alias("profit"), F.max("sent").alias("sent"), (F.grouping("account_id") == 1).alias("by_time"))
+        F.sum("profit").alias("profit"), (F.grouping("account_id") == 1).alias("by_time"), *any_sent)
     # a time or a customer may have come from several tasks until here; now each is one row
     return parts.groupBy("by_time", TIME, segment).agg(
-        F.sum("profit").alias("profit"), F.max("sent").alias("sent"), F.count("*").alias("users"))
+        F.sum("profit").alias("profit"), F.count("*").alias("users"), *any_sent)
 
 
 def segment_grid(campaign: Campaign, segment: str) -> DataFrame:
@@ -80,7 +81,7 @@ def segment_grid(campaign: Campaign, segment: str) -> DataFrame:
     segment value of the view.  Both sides are aggregated, distinct lists
     (times and segment values), so their cross product is the grid itself.
     """
-    totals = materialize(segment_totals(campaign, segment).drop("sent"))
+    totals = materialize(segment_totals(campaign, segment))
     sums = totals.where("by_time").select(TIME, segment, "profit")
     sizes = totals.where("not by_time").select(segment, "users")
     grid = sums.select(TIME).distinct().crossJoin(sizes)
