@@ -64,7 +64,7 @@ def segment_totals(campaign: Campaign, segment: str, known: bool = True) -> Data
     """
     sent = [] if known else [(F.col("event") == "offer_received").alias("sent")]
     any_sent = [] if known else [F.max("sent").alias("sent")]
-    rows = campaign.profiled_events(segment, "account_id", TIME, event_profit().alias("profit"), *sent)
+    rows = campaign.segmented_events(segment, "account_id", TIME, event_profit().alias("profit"), *sent)
     if known:
         rows = rows.where(F.col(segment).isNotNull())
     parts = rows.groupingSets([[TIME, segment], [segment, "account_id"]], TIME, segment, "account_id").agg(

@@ -10,7 +10,7 @@ from offerlytics import jobs
 from offerlytics.operators.dedupe import one_per_key_by_block
 from offerlytics.operators.intervals import interval_sums
 from offerlytics.plans import stored, timeline
-from offerlytics.plans.event_view import Campaign, first_arrivals, load_campaign
+from offerlytics.plans.event_view import Campaign, first_arrivals, first_arrivals_of_few_copies, load_campaign, short_id
 from offerlytics.sources.tables import table_path
 from tests import built_campaign, fixture_data
 from tests.helpers import frame_rows, same_rows
@@ -107,3 +107,22 @@ def test_event_log_is_not_sorted_before_its_shuffle(spark):
     assert "Sort" not in _plan(first).split("Exchange hashpartitioning")[1]
     assert first.agg(F.count("*"), F.max("ingested_at")).first()[:] == (
         len(fixture_data.EVENTS), fixture_data.raw_events(spark).agg(F.max("ingested_at")).first()[0])
+
+
+def test_only_repeated_events_are_shuffled_whole(spark):
+    log = fixture_data.raw_events(spark, copies=(3, 9))
+    first = first_arrivals_of_few_copies(log)
+    assert _plan(first).count("Exchange hashpartitioning(event_id") == 1 and "Union" in _plan(first)
+    assert sorted(map(str, first.collect())) == sorted(map(str, first_arrivals(log).collect()))
+    assert first.count() == len(fixture_data.EVENTS)
+
+
+def test_segment_timelines_join_short_account_ids(spark, data_root):
+    """Both sides of the join of events and profiles are shuffled by bytes, half as long as hexadecimal ids."""
+    rows = load_campaign(spark, f"{data_root}/sf0.001", catalog=False, few_copies=True).segmented_events("gender", "account_id")
+    assert dict(rows.dtypes) == {"account_id": "binary", "gender": "string"}
+    ids = ["ab", "AB", "a", "0a", "zz", "", "00", "\x00", "é", None]
+    short = [r[0] for r in spark.createDataFrame([(i,) for i in ids], "id string").select(short_id("id")).collect()]
+    assert len(set(short)) == len(ids) and short[-1] is None
+    digits = "1e1e173f5105de0299210e858a6a7681"
+    assert len(spark.range(1).select(F.lit(digits).alias("id")).select(short_id("id")).first()[0]) == 17
