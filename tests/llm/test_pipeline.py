@@ -37,3 +37,12 @@ def test_documents_without_an_id_stay(spark, table):
         assert {r["doc_id"] for r in docs.collect()} == {None, 7}
         assert sum(r["doc_id"] is None for r in docs.collect()) >= 2
     assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def test_texts_are_decoded_once(spark, table):
+    """A second decoding, for the filter on what is left, would take a Python worker more for each task."""
+    passage = words(1, 90)
+    left = corpus_pipeline.remove_repeated_passages(
+        spark, table((1, f"{words(2, 20)} {passage}"), (2, f"{words(3, 20)} {passage}"), (3, passage)), "")
+    assert left._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert {r["doc_id"]: r["text"].strip() for r in left.collect()} == {1: words(2, 20), 2: words(3, 20)}
